@@ -104,14 +104,30 @@ WHERE eventName = 'TimeSpent-Front'
   AND deviceId IS NOT NULL
 """
 
-DWELL_INTERACTIONS_SQL = f"""
+
+
+def date_range_sql(begin: str | None = None, end: str | None = None, column: str = "event_date") -> str:
+    """A SQL condition for ``column`` in [begin, end] (TRUE when unbounded)."""
+    terms = ["TRUE"]
+    if begin is not None:
+        terms.append(f"{column} >= DATE '{begin}'")
+    if end is not None:
+        terms.append(f"{column} <= DATE '{end}'")
+    return " AND ".join(terms)
+
+
+def dwell_interactions_sql(begin: str | None = None, end: str | None = None) -> str:
+    return f"""
 SELECT deviceId, split_part(hashId, '-', 1) AS hashId, max(overallTimeSpent) AS overallTimeSpent
 FROM ({ENGLISH_VIEWS_SQL}) v
-WHERE hashId IS NOT NULL
+WHERE hashId IS NOT NULL AND {date_range_sql(begin, end)}
 GROUP BY 1, 2
 HAVING max(overallTimeSpent) IS NOT NULL
 """
 
+
+DWELL_INTERACTIONS_SQL = dwell_interactions_sql()
+
 CLEAN_VIEW_EVENTS_SQL = """
 SELECT deviceId, hashId, eventTimestamp, overallTimeSpent, cardViewPosition, categories, event_date
 FROM front_events
@@ -160,14 +176,20 @@ SELECT coalesce(s.hashId, c.hashId) AS hashId, coalesce(pairs, 0) AS pairs,
 FROM s FULL JOIN c ON s.hashId = c.hashId
 """
 
-ENGAGED_VIEWS_SQL = f"""
-WITH i AS ({DWELL_INTERACTIONS_SQL}),
+
+
+def engaged_views_sql(begin: str | None = None, end: str | None = None) -> str:
+    return f"""
+WITH i AS ({dwell_interactions_sql(begin, end)}),
 m AS (SELECT hashId, (7.0 + sum(overallTimeSpent)) / (1.0 + count(*)) AS mean_dwell FROM i GROUP BY 1)
 SELECT i.deviceId, i.hashId, i.overallTimeSpent
 FROM i JOIN m USING (hashId)
 WHERE i.overallTimeSpent > 2.5 * m.mean_dwell
 """
 
+
+ENGAGED_VIEWS_SQL = engaged_views_sql()
+
 ITEM_IDF_SQL = f"""
 WITH e AS ({ENGAGED_VIEWS_SQL})
 SELECT hashId, count(DISTINCT deviceId) AS users,
