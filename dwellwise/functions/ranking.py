@@ -34,7 +34,7 @@ def grouped_percent_rank(df: DataFrame, keys: Sequence[str], value: str, out: st
         *[f"_k{i}" for i in range(len(keys))], "_v",
         F.when(F.col("_n") > 1, F.col("_below") / (F.col("_n") - 1)).otherwise(F.lit(0.0)).alias(out),
     )
-    cond = [df[k].eqNullSafe(ranked[f"_k{i}"]) for i, k in enumerate(keys)] + [df[value].eqNullSafe(ranked["_v"])]
+    cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)] + [F.col(value).eqNullSafe(F.col("_v"))]
     joined = df.join(ranked, cond, "inner")
     return joined.drop(*[f"_k{i}" for i in range(len(keys))], "_v")
 
