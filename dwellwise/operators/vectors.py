@@ -13,6 +13,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dwellwise.functions.columns import epoch_ms, root_id
 from dwellwise.sources.tables import vector_columns
@@ -135,15 +136,23 @@ def decayed_user_vectors(clean: DataFrame, items: DataFrame, tau_ms: float = 864
 def deviation_user_vectors(pairs: DataFrame, items: DataFrame, medians: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """User vectors weighted by w = ts - the user's median ``m``; divided by the weight sum S,
     or by 1 when S = 0. Adds ``total_weight`` and the user's ``group_code``.
+
+    Signed weights around a median often cancel exactly (two pairs, for one), so S is summed
+    in decimal: an exact zero stays zero instead of becoming rounding noise that would blow
+    the vector up.
     """
+    exact = T.DecimalType(38, 12)
     weighted = pairs.join(medians.select("deviceId", "m"), "deviceId").select(
-        "deviceId", "hashId", (F.col("ts") - F.col("m")).alias("w")
-    )
-    sums = weighted_user_vectors(weighted, items, "w")
+        "deviceId", "hashId", (F.col("ts").cast(exact) - F.col("m").cast(exact)).alias("w_exact")
+    ).withColumn("w", F.col("w_exact").cast("double"))
+    vectored = weighted.join(items.select(F.col("hid").alias("hashId")), "hashId")
+    exact_sum = vectored.groupBy("deviceId").agg(F.sum("w_exact").alias("s_exact"))
+    sums = weighted_user_vectors(weighted, items, "w").join(exact_sum, "deviceId")
+    divisor = F.when(F.col("s_exact") == 0, F.lit(1.0)).otherwise(F.col("s_exact").cast("double"))
     out = sums.select(
         "deviceId",
-        F.transform("v", lambda x: x / F.when(F.col("total_weight") == 0, F.lit(1.0)).otherwise(F.col("total_weight"))).alias("vector"),
-        "total_weight",
+        F.transform("v", lambda x: x / divisor).alias("vector"),
+        F.col("s_exact").cast("double").alias("total_weight"),
     )
     if users is None:
         return out.withColumn("group_code", F.lit(None).cast("int"))

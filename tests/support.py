@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import glob
 import math
 import os
-from collections import Counter
 
 import duckdb
 import numpy as np
@@ -21,15 +21,15 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def norm(v, digits: int = 6):
+def norm(v):
+    """Plain Python values: floats stay floats (NaN as 'nan'), maps as sorted pairs."""
     if v is None:
         return None
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if isinstance(v, float | np.floating):
         f = float(v)
-        if math.isnan(f):
-            return "nan"
-        r = round(f, digits)
-        return 0.0 if r == 0 else r
+        return "nan" if math.isnan(f) else f
     if isinstance(v, bool | np.bool_):
         return bool(v)
     if isinstance(v, int | np.integer):
@@ -41,34 +41,72 @@ def norm(v, digits: int = 6):
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, dict):
-        return tuple(sorted((str(k), norm(x, digits)) for k, x in v.items()))
+        return tuple(sorted((str(k), norm(x)) for k, x in v.items()))
     if isinstance(v, list | tuple | np.ndarray):
         items = list(v)
         if items and isinstance(items[0], tuple) and len(items[0]) == 2 and not hasattr(items[0], "_fields"):
-            return tuple(sorted((str(k), norm(x, digits)) for k, x in items))
-        return tuple(norm(x, digits) for x in items)
+            return tuple(sorted((str(k), norm(x)) for k, x in items))
+        return tuple(norm(x) for x in items)
     if hasattr(v, "asDict"):
-        return tuple(norm(x, digits) for x in v)
+        return tuple(norm(x) for x in v)
     return v
 
 
-def spark_rows(df, digits: int = 6) -> Counter:
-    return Counter(tuple(norm(x, digits) for x in row) for row in df.collect())
+def _shape(v):
+    """The row with every float replaced by a marker: rows are matched within equal shapes."""
+    if isinstance(v, float):
+        return "<f>"
+    if isinstance(v, tuple):
+        return tuple(_shape(x) for x in v)
+    return v
+
+
+def _floats(v, out):
+    if isinstance(v, float):
+        out.append(v)
+    elif isinstance(v, tuple):
+        for x in v:
+            _floats(x, out)
+    return out
+
+
+def _close(a: list[float], b: list[float], tol: float) -> bool:
+    return len(a) == len(b) and all(math.isclose(x, y, rel_tol=tol, abs_tol=tol) for x, y in zip(a, b))
+
 
+def spark_rows(df) -> list:
+    return [tuple(norm(x) for x in row) for row in df.collect()]
 
-def duck_rows(root: str, sql: str, digits: int = 6) -> Counter:
+
+def duck_rows(root: str, sql: str) -> list:
     con = duck(root)
-    rows = con.execute(sql).fetchall()
-    return Counter(tuple(norm(x, digits) for x in row) for row in rows)
-
-
-def assert_same(df, root: str, sql: str, digits: int = 6) -> None:
-    got = spark_rows(df, digits)
-    want = duck_rows(root, sql, digits)
-    if got != want:
-        extra = list((got - want).items())[:5]
-        missing = list((want - got).items())[:5]
-        raise AssertionError(
-            f"rows differ: spark {sum(got.values())}, sql {sum(want.values())}\n"
-            f"only in spark: {extra}\nonly in sql: {missing}"
-        )
+    return [tuple(norm(x) for x in row) for row in con.execute(sql).fetchall()]
+
+
+def compare(got: list, want: list, tol: float = 1e-6) -> str | None:
+    """None when both bags of rows agree (floats within ``tol``), else a description."""
+    if len(got) != len(want):
+        return f"row counts differ: spark {len(got)}, sql {len(want)}"
+    groups_g: dict = {}
+    groups_w: dict = {}
+    for r in got:
+        groups_g.setdefault(_shape(r), []).append(_floats(r, []))
+    for r in want:
+        groups_w.setdefault(_shape(r), []).append(_floats(r, []))
+    if set(groups_g) != set(groups_w) or any(len(groups_g[k]) != len(groups_w[k]) for k in groups_g):
+        only_g = [k for k in groups_g if k not in groups_w][:3]
+        only_w = [k for k in groups_w if k not in groups_g][:3]
+        return f"rows differ\nonly in spark: {only_g}\nonly in sql: {only_w}"
+    for k, fs in groups_g.items():
+        a = sorted(fs)
+        b = sorted(groups_w[k])
+        for x, y in zip(a, b):
+            if not _close(x, y, tol):
+                return f"values differ for {k}: {x[:8]} vs {y[:8]}"
+    return None
+
+
+def assert_same(df, root: str, sql: str, tol: float = 1e-6) -> None:
+    problem = compare(spark_rows(df), duck_rows(root, sql), tol)
+    if problem:
+        raise AssertionError(problem)
