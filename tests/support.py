@@ -42,13 +42,15 @@ def norm(v):
         return v.isoformat()
     if isinstance(v, dict):
         return tuple(sorted((str(k), norm(x)) for k, x in v.items()))
+    if hasattr(v, "asDict"):
+        return tuple(sorted((str(k), norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, list | tuple | np.ndarray):
         items = list(v)
         if items and isinstance(items[0], tuple) and len(items[0]) == 2 and not hasattr(items[0], "_fields"):
             return tuple(sorted((str(k), norm(x)) for k, x in items))
         return tuple(norm(x) for x in items)
     if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
+        return tuple(sorted((str(k), norm(x)) for k, x in v.asDict().items()))
     return v
 
 
