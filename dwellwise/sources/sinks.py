@@ -22,6 +22,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file by creating a temporary file and renaming it to a new name."""
     fs, hpath = _fs(spark, path)
