@@ -43,3 +43,33 @@ def percent_rank_over(partition: Sequence[str | Column], order: str | Column) ->
     """percent_rank within a bounded partition (such as one user), nulls first."""
     o = F.col(order) if isinstance(order, str) else order
     return F.percent_rank().over(Window.partitionBy(*partition).orderBy(o.asc_nulls_first()))
+
+
+def positions(df: DataFrame, group: Sequence[str], order: Sequence[Column], out: str = "pos") -> DataFrame:
+    """Adds ``out`` = 1-based row number within ``group`` by ``order`` (ascending, nulls first),
+    for groups of any size.
+
+    Rows are range-partitioned on (group, order) and checkpointed, which fixes each row's
+    partition; rows are numbered within (partition, group), and each partition's offset is the
+    count of the group's rows in earlier partitions, taken from a table of partitions x groups.
+    A group larger than a task is thus spread over consecutive partitions instead of one sort.
+    """
+    from dwellwise.session import checkpoint_root
+
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    keys = [F.col(g) for g in group]
+    ranged = df.repartitionByRange(spark.sparkContext.defaultParallelism, *keys, *order).withColumn(
+        "_pid", F.spark_partition_id()
+    ).checkpoint(eager=True)
+    within = Window.partitionBy("_pid", *group).orderBy(*order)
+    numbered = ranged.withColumn("_within", F.row_number().over(within))
+    counts = ranged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_c"))
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", *group, F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_off"))
+    cond = [F.col("_pid") == F.col("_o_pid")] + [F.col(g).eqNullSafe(F.col(f"_o_{g}")) for g in group]
+    renamed = offsets.select(F.col("_pid").alias("_o_pid"), *[F.col(g).alias(f"_o_{g}") for g in group], "_off")
+    joined = numbered.join(F.broadcast(renamed), cond)
+    return joined.withColumn(out, (F.col("_within") + F.col("_off")).cast("long")).drop(
+        "_pid", "_within", "_off", "_o_pid", *[f"_o_{g}" for g in group]
+    )
