@@ -264,3 +264,23 @@ WITH s AS ({USER_SAMPLE_SQL}), p AS (SELECT DISTINCT deviceid FROM users),
 t AS (SELECT p.deviceid, s.deviceid IS NOT NULL AS a FROM p LEFT JOIN s USING (deviceid))
 SELECT deviceid, CASE WHEN a THEN 'A' ELSE 'B' END AS cohort, (SELECT count(*) FROM t WHERE a) AS overlap FROM t
 """
+
+
+def interest_segmentation(spark: SparkSession, root: str, months: Sequence[str] = PANEL_MONTHS, run_time: str = RUN_TIME,
+                          out: str | None = None) -> DataFrame:
+    """Monthly job: affinity features and deciles per month, the stacked panel, its statistics
+    and stability labels, and the published interest documents with the all-negative list.
+    Every stage is written under ``out``; returns the row count of each."""
+    out = out or work_dir(spark, "interest_segmentation")
+    decile_panel_for(spark, root, months).write.mode("overwrite").parquet(f"{out}/panel")
+    panel = spark.read.parquet(f"{out}/panel")
+    seg.panel_stats(panel).write.mode("overwrite").parquet(f"{out}/panel_stats")
+    stats = spark.read.parquet(f"{out}/panel_stats")
+    seg.stability_labels(stats).write.mode("overwrite").parquet(f"{out}/labels")
+    docs = seg.interest_documents(spark.read.parquet(f"{out}/labels"), run_time)
+    docs.write.mode("overwrite").parquet(f"{out}/documents_run")
+    docs = spark.read.parquet(f"{out}/documents_run")
+    sinks.publish(spark, docs.drop("all_negative"), f"{out}/documents")
+    docs.filter(F.col("all_negative")).select("_id").write.mode("overwrite").parquet(f"{out}/all_negative")
+    names = ["panel", "panel_stats", "labels", "documents_run", "all_negative"]
+    return spark.createDataFrame([(n, spark.read.parquet(f"{out}/{n}").count()) for n in names], "table string, rows long")
