@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellwise.functions.columns import (
@@ -50,6 +50,22 @@ COUNTERS = (
 )
 
 
+def tag_windows(df: DataFrame, day: str | Column, windows: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """Rows tagged with every (label, begin, end) window whose days contain ``day``.
+
+    Adds ``period`` (the label) and ``_end`` (the window's last day). Overlapping windows copy
+    a row once per window it falls in, so several periods come out of one scan and one plan.
+    """
+    d = F.col(day) if isinstance(day, str) else day
+    lo = min(w[1] for w in windows)
+    hi = max(w[2] for w in windows)
+    specs = F.array(*[F.struct(F.lit(label).alias("period"), F.lit(b).cast("date").alias("b"), F.lit(e).cast("date").alias("e"))
+                      for label, b, e in windows])
+    rows = df.filter(d.between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
+    tagged = rows.select("*", F.explode(specs).alias("_w")).filter(d.between(F.col("_w.b"), F.col("_w.e")))
+    return tagged.select(*df.columns, F.col("_w.period").alias("period"), F.col("_w.e").alias("_end"))
+
+
 def category_cleaning(daily: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:
     """Per distinct raw category and 1-based piece position, the cleaned category name."""
     raw = daily.select(F.col("category").alias("raw_category")).filter(F.col("raw_category").isNotNull()).distinct()
@@ -59,42 +75,45 @@ def category_cleaning(daily: DataFrame, aliases: Mapping[str, str] | None = None
 
 
 def category_totals(
-    daily: DataFrame, begin: str, end: str, aliases: Mapping[str, str] | None = None,
-    apps: Sequence[str] = MAIN_APP_NAMES,
+    daily: DataFrame, begin: str | None, end: str | None, aliases: Mapping[str, str] | None = None,
+    apps: Sequence[str] = MAIN_APP_NAMES, by: Sequence[str] = (),
 ) -> DataFrame:
-    """Summed daily counters per (user, cleaned category) over event_date in [begin, end]."""
+    """Summed daily counters per (by..., user, cleaned category) over event_date in [begin, end]
+    (rows already tagged with ``by`` keys need no bounds)."""
     rows = in_date_range(daily, begin, end).filter(app_allowed("appname", apps))
     pieces = rows.select(
-        "deviceid", F.explode(clean_category_pieces("category", aliases)).alias("category"),
+        *by, "deviceid", F.explode(clean_category_pieces("category", aliases)).alias("category"),
         *[F.col(src).alias(dst) for src, dst in COUNTERS],
     )
-    return pieces.groupBy("deviceid", "category").agg(*[F.sum(dst).alias(dst) for _, dst in COUNTERS])
+    return pieces.groupBy(*by, "deviceid", "category").agg(*[F.sum(dst).alias(dst) for _, dst in COUNTERS])
 
 
-def days_active(daily: DataFrame, begin: str, end: str, recent: int = 7, apps: Sequence[str] = MAIN_APP_NAMES) -> DataFrame:
+def days_active(daily: DataFrame, begin: str | None, end: str | None, recent: int = 7, apps: Sequence[str] = MAIN_APP_NAMES,
+                by: Sequence[str] = ()) -> DataFrame:
     """Distinct active days per user in [begin, end], those in the last ``recent`` days, and
-    the global percentile of active days."""
-    recent_start = F.date_sub(F.lit(end).cast("date"), recent - 1)
+    the global percentile of active days. With ``by``, rows are tagged and carry ``_end``."""
+    last = F.col("_end") if by else F.lit(end).cast("date")
     active = (
         in_date_range(daily, begin, end)
         .filter(app_allowed("appname", apps) & (F.col("short_views") >= 1))
-        .select("deviceid", "event_date")
+        .select(*by, "deviceid", "event_date", F.date_sub(last, recent - 1).alias("_recent"))
         .distinct()
     )
-    per_user = active.groupBy("deviceid").agg(
+    per_user = active.groupBy(*by, "deviceid").agg(
         F.count(F.lit(1)).alias("days_active"),
-        F.count(F.when(F.col("event_date") >= recent_start, 1)).alias("recent_days"),
+        F.count(F.when(F.col("event_date") >= F.col("_recent"), 1)).alias("recent_days"),
     ).withColumn("recent_days", F.when(F.col("recent_days") > 0, F.col("recent_days")))
-    ranked = grouped_percent_rank(per_user.withColumn("_all", F.lit(1)), ["_all"], "days_active", "_pr")
+    keys = list(by) if by else ["_all"]
+    ranked = grouped_percent_rank(per_user if by else per_user.withColumn("_all", F.lit(1)), keys, "days_active", "_pr")
     return ranked.select(
-        "deviceid", "days_active", "recent_days",
+        *by, "deviceid", "days_active", "recent_days",
         F.round(F.col("_pr") * 100, 5).alias("days_active_percentile"),
     )
 
 
-def engagement_ratios(totals: DataFrame) -> DataFrame:
+def engagement_ratios(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """User totals, open and back-view rates, average dwell and its share of the user's averages."""
-    user = Window.partitionBy("deviceid")
+    user = Window.partitionBy(*by, "deviceid")
     avg_ts = F.try_divide(F.col("time_spent"), F.col("short_views"))
     with_avg = totals.withColumn("avg_time_spent", avg_ts)
     return with_avg.select(
@@ -109,22 +128,28 @@ def engagement_ratios(totals: DataFrame) -> DataFrame:
     )
 
 
-def modal_relevancy_colour(other: DataFrame, begin: str, end: str, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Per (user, lower-cased topic), the colour chosen most often on local days in [begin, end]."""
+def modal_relevancy_colour(other: DataFrame, begin: str | None, end: str | None, zone: str = LOCAL_ZONE,
+                           windows: Sequence[tuple[str, str, str]] | None = None) -> DataFrame:
+    """Per (user, lower-cased topic), the colour chosen most often on local days in [begin, end],
+    or per window of ``windows`` (adding ``period``)."""
     rows = other.filter(
         (F.upper("eventName") == "RELEVANCY OPTION SELECTED") & F.col("eventTimestamp").isNotNull()
     ).withColumn("day", local_date(F.timestamp_millis("eventTimestamp"), zone))
-    rows = rows.filter(F.col("day").between(F.lit(begin).cast("date"), F.lit(end).cast("date")))
+    by: tuple[str, ...] = ()
+    if windows:
+        rows, by = tag_windows(rows, "day", windows), ("period",)
+    else:
+        rows = rows.filter(F.col("day").between(F.lit(begin).cast("date"), F.lit(end).cast("date")))
     counts = (
-        rows.select("deviceId", F.lower("tag").alias("category"), "color")
+        rows.select(*by, "deviceId", F.lower("tag").alias("category"), "color")
         .filter(F.col("category").isNotNull() & F.col("color").isNotNull())
-        .groupBy("deviceId", "category", "color")
+        .groupBy(*by, "deviceId", "category", "color")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    best = counts.groupBy("deviceId", "category").agg(
+    best = counts.groupBy(*by, "deviceId", "category").agg(
         F.min(F.struct((-F.col("n")).alias("neg"), F.col("color"))).alias("b")
     )
-    return best.select("deviceId", "category", F.col("b.color").alias("color"))
+    return best.select(*by, "deviceId", "category", F.col("b.color").alias("color"))
 
 
 def cohort_column(created: str = "created_datetime", flag: str = "power_user_flg", cutoff: str = "2025-01-01"):
@@ -133,39 +158,40 @@ def cohort_column(created: str = "created_datetime", flag: str = "power_user_flg
 
 def category_profile(
     ratios: DataFrame, users: DataFrame, active: DataFrame, colours: DataFrame,
-    categories: Sequence[str] = PROFILE_CATEGORIES, cutoff: str = "2025-01-01",
+    categories: Sequence[str] = PROFILE_CATEGORIES, cutoff: str = "2025-01-01", by: Sequence[str] = (),
 ) -> DataFrame:
     """Per (user, listed category): cohort, active days, dwell percentile within the cohort,
     and percent ranks within the user; plus the preferred colour."""
+    by = list(by)
     cohorts = users.select("deviceid", cohort_column(cutoff=cutoff).alias("cohort"))
     rows = ratios.join(cohorts, "deviceid").filter(F.col("category").isin(*categories)).withColumns({
         "_tv": F.when(F.col("total_views") > 50, F.lit(1)).when(F.col("total_views") <= 50, F.lit(2)),
         "_sv": F.when(F.col("short_views") >= 1, F.lit(1)),
     })
-    rows = grouped_percent_rank(rows, ["cohort", "category", "_tv"], "avg_time_spent", "_pr")
+    rows = grouped_percent_rank(rows, [*by, "cohort", "category", "_tv"], "avg_time_spent", "_pr")
     rows = rows.withColumn("ts_percentile", F.round(F.col("_pr") * 100, 5))
     rows = rows.withColumns({
-        "rank_ts": percent_rank_over(["deviceid", "_sv"], "ts_percentile"),
-        "rank_views": percent_rank_over(["deviceid", "_sv"], "short_views"),
+        "rank_ts": percent_rank_over([*by, "deviceid", "_sv"], "ts_percentile"),
+        "rank_views": percent_rank_over([*by, "deviceid", "_sv"], "short_views"),
     })
-    rows = rows.join(active.select("deviceid", "days_active"), "deviceid", "left").join(
-        colours.select(F.col("deviceId").alias("deviceid"), "category", "color"), ["deviceid", "category"], "left"
+    rows = rows.join(active.select(*by, "deviceid", "days_active"), [*by, "deviceid"], "left").join(
+        colours.select(*by, F.col("deviceId").alias("deviceid"), "category", "color"), [*by, "deviceid", "category"], "left"
     )
     return rows.select(
-        "deviceid", "category", "cohort", "days_active", "ts_percentile", "rank_ts", "rank_views", "color",
+        *by, "deviceid", "category", "cohort", "days_active", "ts_percentile", "rank_ts", "rank_views", "color",
         "short_views", "total_views",
     )
 
 
-def session_positions(front: DataFrame) -> DataFrame:
+def session_positions(front: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Position of each view within its session by time, and the user's deepest position."""
     rows = front.filter(F.col("sessionids").isNotNull() & F.col("eventTimestamp").isNotNull())
-    order = Window.partitionBy("sessionids").orderBy(
+    order = Window.partitionBy(*by, "sessionids").orderBy(
         F.col("eventTimestamp").asc_nulls_first(), F.col("hashId").asc_nulls_first(),
         F.col("overallTimeSpent").asc_nulls_first(), F.col("deviceId").asc_nulls_first(),
     )
     numbered = rows.withColumn("pos", F.row_number().over(order).cast("int"))
-    return numbered.withColumn("depth", F.max("pos").over(Window.partitionBy("deviceId")).cast("int"))
+    return numbered.withColumn("depth", F.max("pos").over(Window.partitionBy(*by, "deviceId")).cast("int"))
 
 
 def depth_band(pos: str = "pos", edges: Sequence[int] = DEPTH_BAND_EDGES):
@@ -175,73 +201,77 @@ def depth_band(pos: str = "pos", edges: Sequence[int] = DEPTH_BAND_EDGES):
     return band.otherwise(F.lit(len(edges) + 1))
 
 
-def depth_band_scores(front: DataFrame, content: DataFrame, begin: str, end: str,
-                      edges: Sequence[int] = DEPTH_BAND_EDGES, apps: Sequence[str] = MAIN_APP_NAMES) -> DataFrame:
+def depth_band_scores(front: DataFrame, content: DataFrame, begin: str | None, end: str | None,
+                      edges: Sequence[int] = DEPTH_BAND_EDGES, apps: Sequence[str] = MAIN_APP_NAMES,
+                      by: Sequence[str] = ()) -> DataFrame:
     """Per (user, content category): sum of the four band ranks of average clipped dwell / bands present."""
+    by = list(by)
     views = in_date_range(front, begin, end).filter(app_allowed("appName", apps))
-    numbered = session_positions(views)
-    depth = numbered.groupBy("deviceId").agg(F.max("pos").alias("depth"))
+    numbered = session_positions(views, by)
+    depth = numbered.groupBy(*by, "deviceId").agg(F.max("pos").alias("depth"))
     cats = content.select(F.col("_id").alias("hashId"), F.col("categories").alias("content_categories")).filter(
         F.size("content_categories") > 0
     )
     rows = numbered.drop("categories").join(cats, "hashId").select(
-        "deviceId", F.explode(F.transform("content_categories", lambda c: squeeze_category(c))).alias("category"),
+        *by, "deviceId", F.explode(F.transform("content_categories", lambda c: squeeze_category(c))).alias("category"),
         depth_band("pos", edges).alias("band"),
         F.when(F.col("overallTimeSpent").isNull(), F.lit(None)).otherwise(F.least("overallTimeSpent", F.lit(100.0))).alias("dwell"),
     )
     n_bands = len(edges) + 1
-    per_pair = rows.groupBy("deviceId", "category").agg(
+    per_pair = rows.groupBy(*by, "deviceId", "category").agg(
         *[F.avg(F.when(F.col("band") == b, F.col("dwell"))).alias(f"b{b}") for b in range(1, n_bands + 1)],
         F.countDistinct("band").alias("bands"),
     )
     ranked = per_pair.withColumns({
-        f"r{b}": percent_rank_over(["deviceId"], f"b{b}") for b in range(1, n_bands + 1)
+        f"r{b}": percent_rank_over([*by, "deviceId"], f"b{b}") for b in range(1, n_bands + 1)
     })
     total = sum((F.col(f"r{b}") for b in range(2, n_bands + 1)), F.col("r1"))
-    return ranked.join(depth, "deviceId").select(
-        "deviceId", "category", F.col("depth").cast("int"), F.col("bands").cast("int"),
+    return ranked.join(depth, [*by, "deviceId"]).select(
+        *by, "deviceId", "category", F.col("depth").cast("int"), F.col("bands").cast("int"),
         F.round(total / F.col("bands"), 5).alias("score"),
     )
 
 
-def composite_scores(profile: DataFrame, depth: DataFrame, excluded: Sequence[str] = AFFINITY_EXCLUDED_USERS) -> DataFrame:
+def composite_scores(profile: DataFrame, depth: DataFrame, excluded: Sequence[str] = AFFINITY_EXCLUDED_USERS,
+                     by: Sequence[str] = ()) -> DataFrame:
     """Mean, Product and RMS of a = (depth score + rank_ts) / 2 and b = rank_views."""
+    by = list(by)
     feats = profile.filter(~F.col("deviceid").isin(*excluded)).join(
-        depth.select(F.col("deviceId").alias("deviceid"), "category", "score"), ["deviceid", "category"], "left"
+        depth.select(*by, F.col("deviceId").alias("deviceid"), "category", "score"), [*by, "deviceid", "category"], "left"
     ).dropDuplicates()
     a = (F.col("score") + F.col("rank_ts")) / 2
     b = F.col("rank_views")
     return feats.select(
-        "deviceid", "category", "cohort",
+        *by, "deviceid", "category", "cohort",
         ((a + b) / 2).alias("Mean"), (a * b).alias("Product"), F.sqrt((a * a + b * b) / 2).alias("RMS"),
     )
 
 
-def decile_ranks(composite: DataFrame) -> DataFrame:
+def decile_ranks(composite: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per user: ntile(10) of each score, their sum, and ``qranksum`` = ntile(10) of the sum."""
     rows = composite.dropna(subset=["Mean", "Product", "RMS"])
 
-    def by(c: str) -> Window:
-        return Window.partitionBy("deviceid").orderBy(F.col(c).asc(), F.col("category").asc())
+    def order(c: str) -> Window:
+        return Window.partitionBy(*by, "deviceid").orderBy(F.col(c).asc(), F.col("category").asc())
 
     rows = rows.select(
-        "deviceid", "category",
-        (F.ntile(10).over(by("Mean")) + F.ntile(10).over(by("Product")) + F.ntile(10).over(by("RMS"))).alias("ranksum"),
+        *by, "deviceid", "category",
+        (F.ntile(10).over(order("Mean")) + F.ntile(10).over(order("Product")) + F.ntile(10).over(order("RMS"))).alias("ranksum"),
     )
-    return rows.withColumn("qranksum", F.ntile(10).over(by("ranksum")).cast("int"))
+    return rows.withColumn("qranksum", F.ntile(10).over(order("ranksum")).cast("int"))
 
 
-def affinity_deciles(composite: DataFrame, categories: Sequence[str] = DECILE_CATEGORIES) -> DataFrame:
+def affinity_deciles(composite: DataFrame, categories: Sequence[str] = DECILE_CATEGORIES, by: Sequence[str] = ()) -> DataFrame:
     """One row per user with a 1-10 decile per listed category (0 when absent)."""
-    ranks = decile_ranks(composite).filter(F.col("category").isin(*categories))
-    wide = ranks.groupBy("deviceid").pivot("category", list(categories)).agg(F.first("qranksum"))
-    return wide.select("deviceid", *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in categories])
+    ranks = decile_ranks(composite, by).filter(F.col("category").isin(*categories))
+    wide = ranks.groupBy(*by, "deviceid").pivot("category", list(categories)).agg(F.first("qranksum"))
+    return wide.select(*by, "deviceid", *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in categories])
 
 
-def deciles_long(deciles: DataFrame, categories: Sequence[str] = DECILE_CATEGORIES) -> DataFrame:
+def deciles_long(deciles: DataFrame, categories: Sequence[str] = DECILE_CATEGORIES, by: Sequence[str] = ()) -> DataFrame:
     """(deviceid, category, decile) rows of the wide decile table, absent categories as 0."""
     pairs = F.array(*[F.struct(F.lit(c).alias("category"), F.col(c).alias("decile")) for c in categories])
-    return deciles.select("deviceid", F.inline(pairs))
+    return deciles.select(*by, "deviceid", F.inline(pairs))
 
 
 def like_counts(deciles: DataFrame, categories: Sequence[str] = DECILE_CATEGORIES) -> DataFrame:

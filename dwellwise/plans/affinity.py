@@ -6,6 +6,8 @@ days that end the day before it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,6 +94,24 @@ def composite_for(spark: SparkSession, root: str, as_of: str) -> DataFrame:
     return aff.composite_scores(profile, depth)
 
 
+def composite_for_windows(spark: SparkSession, root: str, labelled_as_ofs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Composite scores for several as_of dates in one plan, keyed by ``period`` (the label).
+
+    Each daily, relevancy and view row is tagged with the feature windows it falls in, and
+    every aggregation, window and join carries ``period`` in its key.
+    """
+    windows = [(label, *feature_window(as_of)) for label, as_of in labelled_as_ofs]
+    by = ("period",)
+    daily = aff.tag_windows(read_table(spark, root, "daily_category"), "event_date", windows)
+    ratios = aff.engagement_ratios(aff.category_totals(daily, None, None, by=by), by=by)
+    active = aff.days_active(daily, None, None, by=by)
+    colours = aff.modal_relevancy_colour(read_table(spark, root, "other_events"), None, None, windows=windows)
+    profile = aff.category_profile(ratios, read_table(spark, root, "users"), active, colours, by=by)
+    front = aff.tag_windows(read_table(spark, root, "front_events"), "event_date", windows)
+    depth = aff.depth_band_scores(front, read_table(spark, root, "content"), None, None, by=by)
+    return aff.composite_scores(profile, depth, by=by)
+
+
 def composite_scores(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per user and category, Mean, Product and RMS of the dwell and view affinity ranks."""
     return composite_for(spark, root, as_of)

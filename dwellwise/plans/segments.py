@@ -17,6 +17,7 @@ from dwellwise.plans.affinity import (
     affinity_deciles_sql,
     clean_category_sql,
     composite_for,
+    composite_for_windows,
     composite_scores_sql,
     days_active_sql,
     engagement_ratios_sql,
@@ -31,18 +32,14 @@ RUN_TIME = "2026-11-01 00:00:00"
 
 
 def decile_panel_for(spark: SparkSession, root: str, months: Sequence[str]) -> DataFrame:
-    """Each month's deciles (as_of = the first day of the next month) stacked, labelled by that month."""
-    parts = []
-    for m in months:
-        label = next_month(m)
-        deciles = aff.affinity_deciles(composite_for(spark, root, f"{label}-01"))
-        parts.append(aff.deciles_long(deciles).select(
-            "deviceid", F.lit(label).alias("label_month"), "category", F.col("decile").cast("int")
-        ))
-    panel = parts[0]
-    for p in parts[1:]:
-        panel = panel.unionByName(p)
-    return panel
+    """Each month's deciles (as_of = the first day of the next month), labelled by that month,
+    computed for all months in one plan keyed by the label."""
+    labelled = [(next_month(m), f"{next_month(m)}-01") for m in months]
+    by = ("period",)
+    deciles = aff.affinity_deciles(composite_for_windows(spark, root, labelled), by=by)
+    return aff.deciles_long(deciles, by=by).select(
+        "deviceid", F.col("period").alias("label_month"), "category", F.col("decile").cast("int")
+    )
 
 
 def monthly_decile_panel(spark: SparkSession, root: str, months: Sequence[str] = PANEL_MONTHS) -> DataFrame:
