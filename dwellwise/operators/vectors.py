@@ -43,12 +43,13 @@ def pack_vectors(wide: DataFrame, prefix: str = "e", keep: tuple[str, ...] = ("h
 def valid_item_vectors(wide: DataFrame, prefix: str = "e") -> tuple[DataFrame, DataFrame]:
     """One clean vector per root item, and the rows rejected as invalid.
 
-    Exact repeated rows count once; the latest valid embedding wins, ties going to the
+    Exact repeated rows count once (the minimum below ignores repeats, and rejected rows are
+    de-duplicated before counting); the latest valid embedding wins, ties going to the
     lexicographically smallest vector.
     """
-    packed = pack_vectors(wide.distinct(), prefix)
+    packed = pack_vectors(wide, prefix)
     broken = F.col("vector").isNull() | has_broken_element("vector")
-    rejected = packed.filter(broken)
+    rejected = packed.filter(broken).distinct()
     ok = packed.filter(~broken)
     best = ok.groupBy("hid").agg(
         F.min(F.struct(F.datediff(F.lit("9999-12-31").cast("date"), "embed_date").alias("age"), "vector",
