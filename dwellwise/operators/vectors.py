@@ -128,7 +128,8 @@ def decayed_user_vectors(clean: DataFrame, items: DataFrame, tau_ms: float = 864
         ((F.col("dwell") - F.col("med")) * F.exp(-(F.lit(t_max) - F.col("t")) / F.lit(tau_ms))).alias("w"),
     )
     sums = weighted_user_vectors(weighted, items, "w")
-    return sums.select(
+    vectored = weighted.join(items.select(F.col("hid").alias("hashId")), "hashId").select("deviceId").distinct()
+    return vectored.join(sums, "deviceId", "left").select(
         "deviceId",
         F.when(F.col("total_weight") != 0, F.transform("v", lambda x: x / F.col("total_weight"))).alias("vector"),
     )

@@ -10,11 +10,7 @@ from pyspark.sql import functions as F
 from dwellwise.functions.columns import shift_day
 from dwellwise.operators import interactions as inter
 from dwellwise.operators import vectors as vec
-from dwellwise.plans.interactions import (
-    CLEAN_VIEW_EVENTS_SQL,
-    dwell_interactions_sql,
-    engaged_views_sql,
-)
+from dwellwise.plans.interactions import CLEAN_VIEW_EVENTS_SQL, engaged_views_sql
 from dwellwise.sources.tables import read_table
 from dwellwise.session import work_dir
 
