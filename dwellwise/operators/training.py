@@ -70,10 +70,10 @@ def random_split(df: DataFrame, keys: Sequence[str], train: float = 0.7, seed: i
 def temporal_split(df: DataFrame, shard: str, order: Sequence[Column], train: float = 0.7) -> DataFrame:
     """Per shard, the earliest floor(train x n) rows are 'train' and the rest 'valid'."""
     numbered = positions(df, [shard], order, "_pos")
-    sizes = numbered.groupBy(shard).agg(F.count(F.lit(1)).alias("_n"))
-    j = numbered.join(F.broadcast(sizes), shard)
+    sizes = numbered.groupBy(F.col(shard).alias("_shard")).agg(F.count(F.lit(1)).alias("_n"))
+    j = numbered.join(F.broadcast(sizes), F.col(shard).eqNullSafe(F.col("_shard")))
     split = F.when(F.col("_pos") <= F.floor(F.col("_n") * train), F.lit("train")).otherwise(F.lit("valid"))
-    return j.withColumn("split", split).drop("_pos", "_n")
+    return j.withColumn("split", split).drop("_pos", "_n", "_shard")
 
 
 def undersample(df: DataFrame, label: str = "label", seed: int = 42, keys: Sequence[str] = ("deviceId", "hashId")) -> DataFrame:
