@@ -14,25 +14,65 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def grouped_percent_rank(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
+def _range_checkpoint(df: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """``df`` range-partitioned on (group, order) and checkpointed, with its partition id in ``_pid``."""
+    from dwellwise.session import checkpoint_root
+
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    return df.repartitionByRange(spark.sparkContext.defaultParallelism, *[F.col(g) for g in group], *order).withColumn(
+        "_pid", F.spark_partition_id()
+    ).checkpoint(eager=True)
+
+
+def _partition_offsets(ranged: DataFrame, group: Sequence[str], weight: Column) -> DataFrame:
+    """Per (partition, group): the weight of the group in earlier partitions and in total."""
+    part = ranged.groupBy("_pid", *group).agg(F.sum(weight).alias("_pc"))
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    return part.select(
+        F.col("_pid").alias("_o_pid"), *[F.col(g).alias(f"_o_{g}") for g in group],
+        F.coalesce(F.sum("_pc").over(earlier), F.lit(0)).alias("_off"),
+        F.sum("_pc").over(Window.partitionBy(*group)).alias("_total"),
+    )
+
+
+def _join_offsets(rows: DataFrame, offsets: DataFrame, group: Sequence[str]) -> DataFrame:
+    cond = [F.col("_pid") == F.col("_o_pid")] + [F.col(g).eqNullSafe(F.col(f"_o_{g}")) for g in group]
+    return rows.join(F.broadcast(offsets), cond).drop("_o_pid", *[f"_o_{g}" for g in group])
+
+
+def grouped_percent_rank(df: DataFrame, keys: Sequence[str], value: str, out: str, spread: bool = True) -> DataFrame:
     """Adds ``out`` = percent_rank of ``value`` within ``keys``, nulls sorting first.
 
     percent_rank = (rank - 1) / (n - 1), equal values share the lowest rank, and a group of
     one row gets 0. Equal to ``F.percent_rank().over(partitionBy(keys).orderBy(value))``.
+
+    Rows are counted per (key, value) first; the distinct values are then range-partitioned
+    on (key, value), so a key holding a large share of the rows is spread over consecutive
+    partitions. Each value's rank is the count below it within its partition plus the key's
+    count in earlier partitions. Keys are meant to be coarse (a cohort, a category): the
+    offsets table, partitions x keys, is broadcast.
+
+    With ``spread=False`` the distinct values of each key are ranked in one window; callers
+    use it when the number of distinct values has a small bound (such as days in a month).
     """
     keys = list(keys)
+    order = [F.col(value).asc_nulls_first()]
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    ordered = Window.partitionBy(*keys).orderBy(F.col(value).asc_nulls_first())
-    whole = Window.partitionBy(*keys)
-    ranked = counts.select(
-        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-        F.col(value).alias("_v"),
-        F.coalesce(F.sum("_c").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_below"),
-        F.sum("_c").over(whole).alias("_n"),
-    )
+    if spread:
+        ranged = _range_checkpoint(counts, keys, order)
+        within = Window.partitionBy("_pid", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        local = ranged.withColumn("_lb", F.coalesce(F.sum("_c").over(within), F.lit(0)))
+        ranked = _join_offsets(local, _partition_offsets(ranged, keys, F.col("_c")), keys)
+    else:
+        below = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        ranked = counts.select(
+            "*", F.coalesce(F.sum("_c").over(below), F.lit(0)).alias("_lb"), F.lit(0).alias("_off"),
+            F.sum("_c").over(Window.partitionBy(*keys)).alias("_total"),
+        )
     ranked = ranked.select(
-        *[f"_k{i}" for i in range(len(keys))], "_v",
-        F.when(F.col("_n") > 1, F.col("_below") / (F.col("_n") - 1)).otherwise(F.lit(0.0)).alias(out),
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col(value).alias("_v"),
+        F.when(F.col("_total") > 1, (F.col("_lb") + F.col("_off")) / (F.col("_total") - 1)).otherwise(F.lit(0.0)).alias(out),
     )
     cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)] + [F.col(value).eqNullSafe(F.col("_v"))]
     joined = df.join(ranked, cond, "inner")
@@ -54,22 +94,7 @@ def positions(df: DataFrame, group: Sequence[str], order: Sequence[Column], out:
     count of the group's rows in earlier partitions, taken from a table of partitions x groups.
     A group larger than a task is thus spread over consecutive partitions instead of one sort.
     """
-    from dwellwise.session import checkpoint_root
-
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    keys = [F.col(g) for g in group]
-    ranged = df.repartitionByRange(spark.sparkContext.defaultParallelism, *keys, *order).withColumn(
-        "_pid", F.spark_partition_id()
-    ).checkpoint(eager=True)
-    within = Window.partitionBy("_pid", *group).orderBy(*order)
-    numbered = ranged.withColumn("_within", F.row_number().over(within))
-    counts = ranged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_c"))
-    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", *group, F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_off"))
-    cond = [F.col("_pid") == F.col("_o_pid")] + [F.col(g).eqNullSafe(F.col(f"_o_{g}")) for g in group]
-    renamed = offsets.select(F.col("_pid").alias("_o_pid"), *[F.col(g).alias(f"_o_{g}") for g in group], "_off")
-    joined = numbered.join(F.broadcast(renamed), cond)
-    return joined.withColumn(out, (F.col("_within") + F.col("_off")).cast("long")).drop(
-        "_pid", "_within", "_off", "_o_pid", *[f"_o_{g}" for g in group]
-    )
+    ranged = _range_checkpoint(df, group, order)
+    numbered = ranged.withColumn("_within", F.row_number().over(Window.partitionBy("_pid", *group).orderBy(*order)))
+    joined = _join_offsets(numbered, _partition_offsets(ranged, group, F.lit(1)), group)
+    return joined.withColumn(out, (F.col("_within") + F.col("_off")).cast("long")).drop("_pid", "_within", "_off", "_total")

@@ -104,7 +104,9 @@ def days_active(daily: DataFrame, begin: str | None, end: str | None, recent: in
         F.count(F.when(F.col("event_date") >= F.col("_recent"), 1)).alias("recent_days"),
     ).withColumn("recent_days", F.when(F.col("recent_days") > 0, F.col("recent_days")))
     keys = list(by) if by else ["_all"]
-    ranked = grouped_percent_rank(per_user if by else per_user.withColumn("_all", F.lit(1)), keys, "days_active", "_pr")
+    # active-day counts take at most as many distinct values as the window has days
+    ranked = grouped_percent_rank(per_user if by else per_user.withColumn("_all", F.lit(1)), keys, "days_active", "_pr",
+                                  spread=False)
     return ranked.select(
         *by, "deviceid", "days_active", "recent_days",
         F.round(F.col("_pr") * 100, 5).alias("days_active_percentile"),
