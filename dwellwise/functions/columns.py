@@ -181,6 +181,12 @@ def null_count(cols: Iterable[str | Column]) -> Column:
     return total
 
 
+def divide_maps(a: str | Column, b: str | Column, eps: float = 1e-10) -> Column:
+    """a[k] / (b[k] + eps) on the keys both maps share."""
+    zipped = F.map_zip_with(col(a), col(b), lambda k, x, y: x / (y + F.lit(eps)))
+    return F.map_filter(zipped, lambda k, v: v.isNotNull())
+
+
 def is_android(platform: str | Column) -> Column:
     return F.coalesce(col(platform) == "ANDROID", F.lit(False))
 

@@ -120,6 +120,35 @@ def write_json_day(df: DataFrame, root: str, day: str, files: int) -> str:
     return path
 
 
+def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = (),
+                  sort_by: Sequence[str] = (), files: int | None = None) -> None:
+    """Parquet output, optionally partitioned and sorted within each file; ``files`` sets the
+    number of output tasks by a shuffle, so the upstream stages keep their parallelism."""
+    out = df.repartition(files, *partition_by) if files else df
+    if sort_by:
+        out = out.sortWithinPartitions(*partition_by, *sort_by)
+    writer = out.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "append", partition_by: Sequence[str] = ()) -> None:
+    """Header CSV output, optionally partitioned (for example by a report date)."""
+    writer = df.write.mode(mode).option("header", True)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)
+
+
+def read_dataset(spark: SparkSession, fmt: str, path: str, schema=None, **options) -> DataFrame:
+    """Any Spark data source (Parquet, CSV, JSON arrays with ``multiLine``, a table format)."""
+    reader = spark.read.format(fmt).options(**options)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path)
+
+
 def write_sharded(df: DataFrame, path: str, shard: str, sort_by: Sequence[str], tasks: int | None = None) -> None:
     """One Parquet folder per shard value, rows ordered by ``sort_by`` within each file.
 

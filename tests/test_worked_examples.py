@@ -167,3 +167,33 @@ def test_exposure_mean_and_uplift(spark):
     assert all(r.weighted_mean == pytest.approx(5.0) for r in weighted.collect())
     got = {r.category: r.allocation for r in alloc.uplift_allocation(weighted).collect()}
     assert got == {"x": 0.0, "y": 0.0, "z": pytest.approx(10.0)}
+
+
+def test_common_building_blocks(spark, tmp_path):
+    from dwellwise.operators import common
+    from dwellwise.sources import sinks
+
+    rows = spark.createDataFrame([("u", 1, "b", 5.0), ("u", 2, "a", 6.0), ("u", 2, "c", 7.0), ("v", 1, "x", 1.0)],
+                                 "k string, t long, tie string, v double")
+    latest = {r.k: (r.t, r.tie) for r in common.latest_per_key(rows, ["k"], "t", ["tie"]).collect()}
+    assert latest == {"u": (2, "a"), "v": (1, "x")}
+    views = spark.createDataFrame([("ANDROID", "hi", "lite"), ("android", "en", "TIDINGS"), (None, None, None)],
+                                  "platform string, tenant string, appName string")
+    assert common.filter_audience(views, platform="IOS").count() == 1
+    assert common.filter_audience(views, tenant="english", app="exclude").count() == 1
+    assert common.filter_audience(views, app="allow").count() == 2
+    keys = spark.createDataFrame([("u",)], "k string")
+    assert common.restrict_to(rows, keys, ["k"]).count() == 3
+    zipped = spark.createDataFrame([("u", [1, 2], ["a", "b"])], "k string, xs array<int>, ys array<string>")
+    assert [tuple(r) for r in common.zip_explode(zipped, ["k"], ["xs", "ys"]).collect()] == [("u", 1, "a"), ("u", 2, "b")]
+    sig = spark.createDataFrame([("u", "business_sports_")], "k string, signature string")
+    assert [r.member for r in common.split_signature(sig, ["k"]).collect()] == ["business", "sports"]
+    maps = spark.createDataFrame([({"a": 1.0, "b": 2.0}, {"a": 2.0})], "x map<string,double>, y map<string,double>")
+    assert maps.select(X.divide_maps("x", "y").alias("d")).first().d == {"a": pytest.approx(0.5)}
+    both = common.union_sources(rows.select("k", "v"), rows.select("k", "v"), reaggregate=["k"], value="v", how="max")
+    assert {r.k: r.v for r in both.collect()} == {"u": 7.0, "v": 1.0}
+    sinks.write_parquet(rows, str(tmp_path / "p"), partition_by=["k"], sort_by=["t"], files=2)
+    back = sinks.read_dataset(spark, "parquet", str(tmp_path / "p")).select("k", "t", "tie", "v")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+    sinks.write_csv(rows, str(tmp_path / "c"), partition_by=["k"])
+    assert sinks.read_dataset(spark, "csv", str(tmp_path / "c"), header=True).count() == 4
