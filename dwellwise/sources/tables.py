@@ -6,11 +6,14 @@ avoids inference and keeps column pruning and filter push-down at the scan.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+log = logging.getLogger(__name__)
+
 S, L, I, D, B = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.BooleanType()
 DATE, TS = T.DateType(), T.TimestampType()
 
@@ -87,8 +90,16 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Day boundaries, labels and epochs here are defined in UTC; pin the session zone to it."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        log.warning("setting spark.sql.session.timeZone to UTC")
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read table ``name`` under ``root`` with its declared schema."""
+    ensure_utc(spark)
     schema = schema or SCHEMAS[name]
     return spark.read.schema(schema).parquet(table_path(root, name))
 

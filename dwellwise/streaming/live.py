@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from dwellwise.functions.columns import LOCAL_ZONE, epoch_ts
 from dwellwise.operators import interactions as inter
 from dwellwise.sources import raw_logs, sinks
-from dwellwise.sources.tables import SCHEMAS
+from dwellwise.sources.tables import SCHEMAS, ensure_utc
 
 RAW_LINES_SCHEMA = SCHEMAS["raw_lines"]
 
@@ -49,6 +49,7 @@ def quarantine_malformed(parsed_bad: DataFrame, out: str, checkpoint: str) -> No
 
 def raw_line_stream(spark: SparkSession, landing: str, stream: str, max_files: int = 8) -> DataFrame:
     """Raw log lines of one stream as they land, with a declared schema."""
+    ensure_utc(spark)
     return (spark.readStream.schema(RAW_LINES_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(landing)
             .filter(F.col("stream") == stream))
 
@@ -126,6 +127,7 @@ def live_item_stats(spark: SparkSession, landing: str, history: DataFrame, items
 
 def event_stream(spark: SparkSession, landing: str, family: str, max_files: int = 8) -> DataFrame:
     """One event family as it lands, with its declared schema."""
+    ensure_utc(spark)
     name = f"{family}_events"
     rows = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files).parquet(f"{landing}/{name}")
     return rows.select(F.lit(family).alias("family"), "eventName", "eventTimestamp")
