@@ -213,3 +213,13 @@ def split_cohorts(population: DataFrame, sample: DataFrame) -> DataFrame:
         "deviceid", F.when(F.col("_a"), F.lit("A")).otherwise(F.lit("B")).alias("cohort"),
         F.lit(overlap).cast("long").alias("overlap"),
     )
+
+
+def decile_drift(panel: DataFrame) -> DataFrame:
+    """Per (user, category, label month): the decile, the previous label month's decile and the
+    change between them (null for a user's first month in the panel)."""
+    w = Window.partitionBy("deviceid", "category").orderBy("label_month")
+    prev = F.lag("decile").over(w)
+    return panel.select(
+        "deviceid", "category", "label_month", "decile", prev.alias("previous"), (F.col("decile") - prev).alias("change")
+    )

@@ -68,6 +68,11 @@ def interest_documents(spark: SparkSession, root: str, run_time: str = RUN_TIME,
     return docs
 
 
+def decile_drift(spark: SparkSession, root: str, months: Sequence[str] = PANEL_MONTHS) -> DataFrame:
+    """Month-over-month change of each user's category decile across the panel months."""
+    return seg.decile_drift(decile_panel_for(spark, root, months))
+
+
 def consistent_interests(spark: SparkSession, root: str, months: Sequence[str] = PANEL_MONTHS) -> DataFrame:
     """User-category pairs whose views in three consecutive months are consistent by relative gaps."""
     return seg.consistent_interests(seg.monthly_view_sums(read_table(spark, root, "daily_category"), months))
@@ -146,6 +151,13 @@ def decile_panel_sql(months: Sequence[str] = PANEL_MONTHS) -> str:
 
 MONTHLY_DECILE_PANEL_SQL = decile_panel_sql()
 
+DECILE_DRIFT_SQL = f"""
+SELECT deviceid, category, label_month, decile,
+       lag(decile) OVER (PARTITION BY deviceid, category ORDER BY label_month) AS previous,
+       decile - lag(decile) OVER (PARTITION BY deviceid, category ORDER BY label_month) AS change
+FROM ({MONTHLY_DECILE_PANEL_SQL}) p
+"""
+
 PANEL_STATS_SQL = f"""
 SELECT deviceid, category, coalesce(avg(decile), 0.0) AS mean, coalesce(stddev_samp(decile), 0.0) AS std
 FROM ({MONTHLY_DECILE_PANEL_SQL}) p GROUP BY 1, 2

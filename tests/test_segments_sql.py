@@ -19,6 +19,7 @@ CASES = [
     (q.top_categories_per_user, q.TOP_CATEGORIES_PER_USER_SQL),
     (q.user_sample, q.USER_SAMPLE_SQL),
     (q.cohort_split, q.COHORT_SPLIT_SQL),
+    (q.decile_drift, q.DECILE_DRIFT_SQL),
 ]
 
 
