@@ -26,3 +26,10 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, medium, query, sql):
     assert_same(query(spark, medium), medium, sql)
+
+
+def test_segmentation_job_writes_every_stage(spark, small, tmp_path):
+    counts = {r.table: r.rows for r in q.interest_segmentation(spark, small, out=str(tmp_path / "seg")).collect()}
+    assert set(counts) == {"panel", "panel_stats", "labels", "documents_run", "all_negative"}
+    assert counts["panel"] > 0 and counts["labels"] == counts["panel_stats"]
+    assert counts["documents_run"] <= counts["labels"]
