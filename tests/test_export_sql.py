@@ -37,3 +37,14 @@ def test_event_export_rerun_is_stable(spark, small, tmp_path):
 def test_scan_rejects_missing_column(spark, small):
     with pytest.raises(ValueError):
         q.scan_days(spark, f"{small}/front_events.parquet", ["2026-10-01"], required=["no_such_column"])
+
+
+def test_scan_padding_skips_excluded_and_future_days(spark, small):
+    path = f"{small}/front_events.parquet"
+    days = [f"2026-10-0{k}" for k in range(1, 8)]
+    rows = q.scan_days(spark, path, days, exclude=["2026-10-03", "2026-10-09"], padding=3, today="2026-10-10")
+    got = sorted({str(r.event_date) for r in rows.select("event_date").distinct().collect()})
+    assert "2026-10-03" not in got and "2026-10-09" not in got and "2026-10-10" not in got
+    assert set(got) <= set(days) | {"2026-10-08"}
+    with pytest.raises(ValueError):
+        q.scan_days(spark, path, days, padding=4)
