@@ -61,3 +61,13 @@ def test_interest_map_patch_matches_sql(spark, medium):
 def test_refresh_job_runs(spark, small):
     counts = {r.store: r.rows for r in q.cluster_score_refresh(spark, small).collect()}
     assert counts["clusters"] >= 0 and counts["dwell_scores"] >= 0
+
+
+def test_map_patch_example(spark):
+    current = spark.createDataFrame([("u", {"sports": 3, "world": 1}), ("v", {"sports": 2}), ("w", {"tech": 0})],
+                                    "_id string, categoryGroup map<string,int>")
+    updates = spark.createDataFrame([("u", {"sports": -1}), ("v", {"world": -2}), ("x", {"sports": 3})],
+                                    "_id string, categoryGroup map<string,int>")
+    cleared = spark.createDataFrame([("v",)], "_id string")
+    got = {r._id: r.categoryGroup for r in cl.patch_maps(current, updates, cleared).collect()}
+    assert got == {"u": {"sports": -1, "world": 1}, "v": None, "w": {"tech": 0}}
