@@ -71,3 +71,20 @@ def test_map_patch_example(spark):
     cleared = spark.createDataFrame([("v",)], "_id string")
     got = {r._id: r.categoryGroup for r in cl.patch_maps(current, updates, cleared).collect()}
     assert got == {"u": {"sports": -1, "world": 1}, "v": None, "w": {"tech": 0}}
+
+
+def test_upsert_is_idempotent_and_keeps_creation_time(spark, tmp_path):
+    from dwellwise.sources import sinks
+
+    schema = "hashId string, pairs long, createdAt string, updatedAt string"
+    current = spark.createDataFrame([("a", 1, "d1", "d1"), ("b", 2, "d1", "d1")], schema)
+    updates = spark.createDataFrame([("b", 5, "d2", "d2"), ("c", 7, "d2", "d2")], schema)
+    once = sinks.upsert(current, updates, ["hashId"], set_cols=["pairs", "updatedAt"], insert_only=["createdAt"])
+    twice = sinks.upsert(once, updates, ["hashId"], set_cols=["pairs", "updatedAt"], insert_only=["createdAt"])
+    rows = sorted(map(tuple, once.collect()))
+    assert rows == [("a", 1, "d1", "d1"), ("b", 5, "d1", "d2"), ("c", 7, "d2", "d2")]
+    assert rows == sorted(map(tuple, twice.collect()))
+    store = str(tmp_path / "store")
+    first = sinks.write_snapshot(spark, once, store)
+    second = sinks.write_snapshot(spark, twice, store)
+    assert sinks.current_snapshot(spark, store) == second != first
