@@ -48,3 +48,21 @@ def test_scan_padding_skips_excluded_and_future_days(spark, small):
     assert set(got) <= set(days) | {"2026-10-08"}
     with pytest.raises(ValueError):
         q.scan_days(spark, path, days, padding=4)
+
+
+def test_exports_write_the_day_folders(spark, small, tmp_path):
+    def files(folder):
+        return [p for p in folder.iterdir() if p.name.endswith(".json.gz")]
+
+    q.daily_content_export(spark, small, out=str(tmp_path / "content"))
+    q.daily_user_export(spark, small, out=str(tmp_path / "users"))
+    assert len(files(tmp_path / "content" / "2026" / "10" / "31")) == 1
+    assert len(files(tmp_path / "users" / "2026" / "10" / "31")) <= 4
+
+
+def test_left_out_report_is_partitioned_by_date(spark, small, tmp_path):
+    from dwellwise.plans import vectors
+
+    out = tmp_path / "left_out"
+    lost = vectors.left_out_users(spark, small, out=str(out))
+    assert (out / "as_of=2026-11-01").is_dir() or lost.count() == 0
