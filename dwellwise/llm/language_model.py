@@ -20,13 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellwise.llm.substring_dedup import _planes, _unplanes
+from dwellwise.llm.blocks import SHUFFLED, Counts, receive, rows_by_block, send
 from dwellwise.llm.words import mix, read_texts, slices, word_hashes
 from dwellwise.session import fresh_dir
 
 #: Hash of the token that ends a text; the first word of a text follows it too.
 END = np.uint64(0x5DEECE66D1234567)
-_MERGE = 3_000_000
 
 
 class Model(NamedTuple):
@@ -64,58 +63,6 @@ def _mapped(path: str, dtype: str) -> np.ndarray:
     return np.memmap(path, dtype, "r") if os.path.getsize(path) else np.zeros(0, dtype)
 
 
-def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ascending distinct keys with their summed counts."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    head = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return keys[head], np.add.reduceat(counts[order], head) if len(head) else counts
-
-
-class _Counts:
-    """Adds up counts by key across the pieces of a partition and sends them off by block."""
-
-    def __init__(self, blocks: int, block_of):
-        self.blocks, self.block_of, self.parts, self.size = blocks, block_of, [], 0
-
-    def add(self, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
-        self.parts.append(np.unique(keys, return_counts=True))
-        self.size += len(self.parts[-1][0])
-        if self.size > _MERGE:
-            yield from self.flush()
-
-    def flush(self) -> Iterator[pa.RecordBatch]:
-        if self.parts:
-            keys, counts = _merged(*(np.concatenate(c) for c in zip(*self.parts, strict=True)))
-            self.parts, self.size = [], 0
-            yield send(keys, counts, self.block_of(keys), self.blocks)
-
-
-def send(keys: np.ndarray, counts: np.ndarray, block: np.ndarray, blocks: int) -> pa.RecordBatch:
-    """One row for each block: number of keys, keys and counts."""
-    order = np.argsort(block.astype(np.int32), kind="stable")
-    keys, counts = keys[order], counts[order].astype("<u4")
-    edges = np.searchsorted(block[order], np.arange(blocks + 1))
-    full = np.flatnonzero(np.diff(edges))
-    rows = [_planes(keys[a:b]) + _planes(counts[a:b]) for a, b in zip(edges[full].tolist(), edges[full + 1].tolist(), strict=True)]
-    return pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), pa.array(np.diff(edges)[full].astype(np.int64)), pa.array(rows, pa.binary())], ["block", "n", "data"])
-
-
-def receive(rows: list[tuple[int, bytes]], dtype: str) -> tuple[np.ndarray, np.ndarray]:
-    width = np.dtype(dtype).itemsize
-    keys = [np.zeros(0, dtype), *(_unplanes(raw, 0, n, dtype) for n, raw in rows)]
-    counts = [np.zeros(0, np.int64), *(_unplanes(raw, n * width, n, "<u4") for n, raw in rows)]
-    return _merged(np.concatenate(keys), np.concatenate(counts).astype(np.int64))
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> dict[int, list[tuple[int, bytes]]]:
-    out: dict[int, list[tuple[int, bytes]]] = {}
-    for b in batches:
-        for block, n, raw in zip(*(b.column(i).to_pylist() for i in range(3)), strict=True):
-            out.setdefault(block, []).append((n, raw))
-    return out
-
-
 def _word_block(hashes: np.ndarray, blocks: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
 
@@ -191,17 +138,16 @@ def train(docs: DataFrame, folder: str | None = None, blocks: int | None = None)
     spark = docs.sparkSession
     folder = _local(folder or fresh_dir(spark, "language-model"))
     blocks = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shuffled = "block int, n long, data binary"
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = _Counts(blocks, lambda keys: _word_block(keys, blocks))
+        counts = Counts(blocks, lambda keys: _word_block(keys, blocks))
         for batch in slices(batches):
             t = _tokens(batch.column("text"))
             yield from counts.add(t.distinct[t.word])
         yield from counts.flush()
 
     def store_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, rows in _rows(batches).items():
+        for block, rows in rows_by_block(batches).items():
             keys, counts = receive(rows, "<u8")
             _save(f"{folder}/words-{block}.keys", keys)
             _save(f"{folder}/words-{block}.counts", counts.astype("<u4"))
@@ -209,7 +155,7 @@ def train(docs: DataFrame, folder: str | None = None, blocks: int | None = None)
             yield pa.RecordBatch.from_pylist([{"block": int(block), "words": len(keys), "tokens": int(counts.sum()), "top": top.tolist(), "often": counts[top].tolist()}])
 
     texts = docs.select("text")
-    stored = {r.block: r for r in texts.mapInArrow(count_words, shuffled).repartitionById(blocks, "block").mapInArrow(store_words, "block long, words long, tokens long, top array<long>, often array<long>").collect()}
+    stored = {r.block: r for r in texts.mapInArrow(count_words, SHUFFLED).repartitionById(blocks, "block").mapInArrow(store_words, "block long, words long, tokens long, top array<long>, often array<long>").collect()}
     for b in set(range(blocks)) - stored.keys():
         for kind in ("keys", "counts"):
             _save(f"{folder}/words-{b}.{kind}", np.zeros(0, np.uint8))
@@ -220,7 +166,7 @@ def train(docs: DataFrame, folder: str | None = None, blocks: int | None = None)
     model = Model(folder, blocks, first, tokens, frequent, np.zeros((len(frequent), 3)), 0, np.zeros(3), np.zeros(3), 0.0)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = _Counts(blocks, lambda keys: _pair_block(keys, first, frequent))
+        counts = Counts(blocks, lambda keys: _pair_block(keys, first, frequent))
         for batch in slices(batches):
             t = _tokens(batch.column("text"))
             number = _numbers(t, model)[0].astype(np.uint64)
@@ -229,7 +175,7 @@ def train(docs: DataFrame, folder: str | None = None, blocks: int | None = None)
 
     def store_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Write pairs, and for each first word how many different pairs occur once, twice, more often."""
-        for block, rows in _rows(batches).items():
+        for block, rows in rows_by_block(batches).items():
             keys, counts = receive(rows, "<u8")
             _save(f"{folder}/pairs-{block}.keys", keys)
             _save(f"{folder}/pairs-{block}.counts", counts.astype("<u4"))
@@ -246,13 +192,13 @@ def train(docs: DataFrame, folder: str | None = None, blocks: int | None = None)
 
     def store_followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each word, write how many different words it follows."""
-        for block, rows in _rows(batches).items():
+        for block, rows in rows_by_block(batches).items():
             facts = [raw for n, raw in rows if n < 0]
             words, counts = receive([r for r in rows if r[0] >= 0], "<u4")
             _save(f"{folder}/after-{block}.counts", np.bincount(words.astype(np.int64) - first[block], counts, int(first[block + 1] - first[block])).astype("<u4"))
             yield pa.RecordBatch.from_arrays([pa.array([*facts, None], pa.binary()), pa.array([None] * len(facts) + [_counted(counts).tolist()], pa.list_(pa.int64()))], ["facts", "counted"])
 
-    pairs = texts.mapInArrow(count_pairs, shuffled).repartitionById(blocks, "block").mapInArrow(store_pairs, shuffled)
+    pairs = texts.mapInArrow(count_pairs, SHUFFLED).repartitionById(blocks, "block").mapInArrow(store_pairs, SHUFFLED)
     said = pairs.repartitionById(blocks, "block").mapInArrow(store_followers, "facts binary, counted array<long>").collect()
     facts = np.sum([np.zeros(5 + 3 * len(frequent), np.int64), *(np.frombuffer(r.facts, "<i8") for r in said if r.facts is not None)], axis=0)
     after = np.sum([np.zeros(4, np.int64), *(np.array(r.counted) for r in said if r.counted is not None)], axis=0)

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dwellwise.llm.components import stored
 from dwellwise.llm.words import SPACE, Texts, ngrams, read_texts, run_hashes, slices, word_hashes
 
 #: Classes of bytes: 0 lower-case letters, 1 capitals, 2 digits, 3 sentence marks, 4 symbols, 5 white space, 6 parts of other characters, 7 control characters.
@@ -113,27 +114,19 @@ def corpus_references(docs: DataFrame, common_words: int = 100, languages: int =
                 yield pa.RecordBatch.from_arrays([pa.array([name] * len(keys)), pa.array(kind, pa.int32()), pa.array(keys), pa.array(values)], ["lang", "kind", "key", "n"])
 
     sums = docs.select("text", "lang").mapInArrow(count, "lang string, kind int, key long, n long").groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
-    path = sums.transform(_stored)
-    sizes = path.filter("kind = 1 and n > 0").orderBy(F.desc("n"), "lang").limit(languages).collect()
+    sums = stored(sums, "sums")
+    sizes = sums.filter("kind = 1 and n > 0").orderBy(F.desc("n"), "lang").limit(languages).collect()
     names = [r.lang for r in sizes]
     chars, tops = np.zeros((len(names), CLASSES)), []
-    for r in path.filter((F.col("kind") == 0) & F.col("lang").isin(names)).collect():
+    for r in sums.filter((F.col("kind") == 0) & F.col("lang").isin(names)).collect():
         chars[names.index(r.lang), r.key] = r.n
     for r in sizes:
-        tops.append({x.key: x.n / r.n for x in path.filter((F.col("kind") == 2) & (F.col("lang") == r.lang)).orderBy(F.desc("n"), "key").limit(common_words).collect()})
+        tops.append({x.key: x.n / r.n for x in sums.filter((F.col("kind") == 2) & (F.col("lang") == r.lang)).orderBy(F.desc("n"), "key").limit(common_words).collect()})
     words = np.unique(np.array([k for top in tops for k in top], np.int64).view(np.uint64))
     shares = np.array([[top.get(int(k), 0.0) for k in words.view(np.int64)] for top in tops]).reshape(len(names), len(words))
     return References(names, chars / np.maximum(chars.sum(axis=1, keepdims=True), 1), words, np.column_stack([shares, 1 - shares.sum(axis=1)]))
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    from dwellwise.session import fresh_dir
-
-    path = fresh_dir(df.sparkSession, "sums")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     """Jensen-Shannon distance of each row of ``p`` to the histogram ``q``, with logarithms to base 2."""
     middle = (p + q) / 2
@@ -142,30 +135,61 @@ def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(terms.sum(axis=1) / 2, 0))
 
 
-def assess_documents(docs: DataFrame, references: References, max_char_distance: float = 0.29, max_word_distance: float = 0.53, min_chars: int = 200, min_words: int = 80) -> DataFrame:
+class Limits(NamedTuple):
+    """Greatest distances of ordinary text, and the lengths from which they can be told.
+
+    In labelled samples, clean texts stay below 0.25 and 0.46; lists of symbols and word tables lie
+    above 0.3 and 0.55.
+    """
+
+    char_distance: float = 0.29
+    word_distance: float = 0.53
+    chars: int = 200
+    words: int = 80
+
+
+def assess(column: pa.Array, references: References, limits: Limits = Limits()) -> dict[str, np.ndarray]:
+    """Counts, distances and verdict for each text."""
+    t = read_texts(column)
+    hashes, texts = word_hashes(t), len(column)
+    counts = dict(zip((c.split()[0] for c in _COUNTS.split(", ")), text_counts(t, hashes), strict=True))
+    known, bins = len(references.words), len(references.words) + 1
+    place = np.searchsorted(references.words, hashes)
+    if known:
+        place[references.words[np.minimum(place, known - 1)] != hashes] = known
+    words = np.bincount(t.doc * bins + place, minlength=texts * bins).reshape(texts, bins)
+
+    def nearest(rows: np.ndarray, histograms: np.ndarray) -> np.ndarray:
+        share = rows / np.maximum(rows.sum(axis=1, keepdims=True), 1)
+        return np.min([distance(share, h) for h in histograms], axis=0) if len(histograms) else np.zeros(texts)
+
+    by_char, by_word, n = nearest(_class_counts(t), references.chars), nearest(words, references.shares), counts["n_words"]
+    failed = (n < 20) | (100 * counts["n_repeat_words"] > 30 * n)
+    odd = (by_char > limits.char_distance) & (np.diff(t.offsets) >= limits.chars) | (by_word > limits.word_distance) & (n >= limits.words)
+    return counts | {"char_distance": by_char, "word_distance": by_word, "base_failed": failed, "kept": ~failed & ~odd}
+
+
+def assess_documents(docs: DataFrame, references: References, limits: Limits = Limits()) -> DataFrame:
     """Counts, distances and verdict for each row of ``docs`` (doc_id, text); null texts count as empty.
 
     base_failed: fewer than 20 words, or over 30 in 100 words inside repeated 8-word windows. kept is
-    false for those, and for texts of ``min_chars`` bytes or more whose character classes, or of
-    ``min_words`` or more whose common words, lie too far from every language.
+    false for those, and for texts long enough to tell whose character classes or common words lie too
+    far from every language.
     """
-    schema = f"doc_id long, {_COUNTS}, char_distance double, word_distance double, base_failed boolean, kept boolean"
 
-    def assess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            t = read_texts(batch.column("text"))
-            hashes, texts = word_hashes(t), batch.num_rows
-            counts = text_counts(t, hashes)
-            classes = _class_counts(t)
-            known, bins = len(references.words), len(references.words) + 1
-            place = np.searchsorted(references.words, hashes)
-            place[(place == known) | (references.words[np.minimum(place, known - 1)] != hashes if known else True)] = known
-            words = np.bincount(t.doc * bins + place, minlength=texts * bins).reshape(texts, bins)
-            share = lambda x: x / np.maximum(x.sum(axis=1, keepdims=True), 1)
-            nearest = lambda rows, refs: np.min([distance(share(rows), r) for r in refs], axis=0) if len(refs) else np.zeros(texts)
-            by_char, by_word = nearest(classes, references.chars), nearest(words, references.shares)
-            failed = (counts[0] < 20) | (100 * counts[4] > 30 * counts[0])
-            odd = (by_char > max_char_distance) & (np.diff(t.offsets) >= min_chars) | (by_word > max_word_distance) & (counts[0] >= min_words)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c.astype(np.int64)) for c in counts), pa.array(by_char), pa.array(by_word), pa.array(failed), pa.array(~failed & ~odd)], [f.split()[0] for f in schema.split(", ")])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(assess, schema)
+            said = assess(batch.column("text"), references, limits)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c.astype(np.int64) if c.dtype.kind == "i" else c) for c in said.values())], ["doc_id", *said])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, f"doc_id long, {_COUNTS}, char_distance double, word_distance double, base_failed boolean, kept boolean")
+
+
+def keep_ordinary(docs: DataFrame, references: References, limits: Limits = Limits()) -> DataFrame:
+    """The rows of ``docs`` whose text passes, with all their columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array(assess(batch.column("text"), references, limits)["kept"]))
+
+    return docs.mapInArrow(run, docs.schema)

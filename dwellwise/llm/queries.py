@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellwise.llm import language_model, packing, quality_rules, source_mix, substring_dedup, token_files, toxicity, vector_dedup
+from dwellwise.llm import jaccard_join, language_model, license_scan, packing, quality_rules, source_mix, substring_dedup, token_files, toxicity, vector_dedup
+from dwellwise.llm.components import stored
 from dwellwise.session import fresh_dir
 
 
@@ -24,10 +25,7 @@ def _vocabulary(name: str, folder: str | None) -> str:
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Words each document gives to a mix in which the sources weigh 1, 2, 3 in turn."""
-    path = fresh_dir(spark, "sizes")
-    sizes = _table(spark, root, "documents").select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(source_mix.WORD)), F.lit(0)).cast("long").alias("size"))
-    sizes.write.parquet(path)
-    sizes = spark.read.schema(sizes.schema).parquet(path)
+    sizes = stored(source_mix.text_sizes(_table(spark, root, "documents")), "sizes")
     targets = source_mix.source_targets(source_mix.ranked_weights(sizes))
     mixed = source_mix.mix_sources(sizes, targets)
     return mixed.select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
@@ -70,8 +68,8 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How many words each document loses to passages of 20 words that occur earlier, and a checksum of the rest."""
-    cut = substring_dedup.remove_repeats(_table(spark, root, "documents"))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+    cut = substring_dedup.remove_repeats(_table(spark, root, "documents").select("doc_id", "text"))
+    return cut.select("row.doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
 
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -81,3 +79,13 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     model = language_model.train(docs.filter(~held_out))
     scores = language_model.score_texts(docs, model)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their five-word shingles."""
+    return jaccard_join.similar_documents(_table(spark, root, "documents"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in every document: which, where, and how much of each."""
+    return license_scan.find_notices(_table(spark, root, "documents"))

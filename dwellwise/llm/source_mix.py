@@ -17,6 +17,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 _RANKED_TOGETHER = 200
 
 
+def text_sizes(docs: DataFrame) -> DataFrame:
+    """doc_id, source and size, the number of words (null text: 0)."""
+    return docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+
+
 def source_targets(sizes: DataFrame, cap: float = 3.0) -> DataFrame:
     """Words each source should give: ``weight`` shares of the total, at most ``cap`` times its size.
 

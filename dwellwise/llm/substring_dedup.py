@@ -19,7 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from dwellwise.llm.blocks import planes, unplanes
 from dwellwise.llm.words import mix, ngrams, read_texts, run_hashes, slices, word_hashes
 
 _ANCHOR = 5
@@ -28,16 +30,6 @@ _FACTOR = "doc_id long, start int, length int, from_doc long, from_start int"
 NULL_ID = -(2**63)
 
 
-def _planes(x: np.ndarray) -> bytes:
-    """Bytes by place value, so that small steps and small numbers compress well in the shuffle."""
-    return np.ascontiguousarray(x.view(np.uint8).reshape(len(x), -1).T).tobytes()
-
-
-def _unplanes(raw: bytes, at: int, n: int, dtype: str) -> np.ndarray:
-    width = np.dtype(dtype).itemsize
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8, n * width, at).reshape(width, n).T).view(dtype).ravel()
-
-
 def _repeats(ids: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Entries whose id an earlier (doc, start) has as well, and the first entry with it for each."""
     ordered = np.sort(ids)
@@ -106,7 +98,7 @@ def find_factors(docs: DataFrame, length: int = 20, blocks: int | None = None) -
             counted = np.concatenate([[0], np.cumsum(record["count"][order])])
             fields = [record[name].astype(dtype)[order] for name, dtype in _FIELDS]
             full = np.flatnonzero(np.diff(edges))
-            rows = [b"".join(_planes(f[a:b]) for f in fields) + short[counted[a] : counted[b]].tobytes() for a, b in zip(edges[full].tolist(), edges[full + 1].tolist(), strict=True)]
+            rows = [b"".join(planes(f[a:b]) for f in fields) + short[counted[a] : counted[b]].tobytes() for a, b in zip(edges[full].tolist(), edges[full + 1].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), pa.array(np.diff(edges)[full].astype(np.int64)), pa.array(rows, pa.binary())], ["block", "n", "data"])
             if known:
                 yield pa.RecordBatch.from_arrays([pa.array([int(ids[0] % np.uint64(blocks)) if len(ids) else 0], pa.int32()), pa.array([-1]), pa.array([known], pa.binary())], ["block", "n", "data"])
@@ -121,7 +113,7 @@ def find_factors(docs: DataFrame, length: int = 20, blocks: int | None = None) -
                 continue
             at, fields = 0, []
             for _, dtype in _FIELDS:
-                fields.append(_unplanes(raw, at, n, dtype))
+                fields.append(unplanes(raw, at, n, dtype))
                 at += n * np.dtype(dtype).itemsize
             parts.append(fields)
             shorts.append(np.frombuffer(raw, "<u4", offset=at))
@@ -150,14 +142,14 @@ def find_factors(docs: DataFrame, length: int = 20, blocks: int | None = None) -
 
 
 def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
-    """Each row's doc_id, text, n_words, n_removed and kept_text: its words outside repeated passages, joined by blanks.
+    """Each row of ``docs`` as struct ``row``, with n_words, n_removed and kept_text: its words outside repeated passages, joined by blanks.
 
     Null texts have no words. Rows that repeat a doc_id should repeat its text: they are one document,
     and lose the same words.
     """
     factors = find_factors(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("factors"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").withColumn("_key", F.coalesce("doc_id", F.lit(NULL_ID)))
-    both = texts.join(factors.withColumnRenamed("doc_id", "_key").hint("shuffle_hash"), "_key", "left").select("doc_id", "text", "factors")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("key"))
+    both = rows.join(factors.withColumnRenamed("doc_id", "key").hint("shuffle_hash"), "key", "left").select("row", "text", "factors")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -171,6 +163,6 @@ def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
                 sizes.append(len(words))
                 removed.append(len(words) - left)
                 kept.append(b" ".join(compress(words, keep) if left < len(words) else words))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text"), pa.array(sizes), pa.array(removed), pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "text", "n_words", "n_removed", "kept_text"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(sizes), pa.array(removed), pa.array(kept, pa.binary()).cast(pa.string())], ["row", "n_words", "n_removed", "kept_text"])
 
-    return both.mapInArrow(cut, "doc_id long, text string, n_words long, n_removed long, kept_text string")
+    return both.mapInArrow(cut, StructType([rows.schema["row"], *(StructField(n, LongType()) for n in ("n_words", "n_removed")), StructField("kept_text", StringType())]))
