@@ -65,7 +65,7 @@ def row_null_counts(df: DataFrame) -> DataFrame:
 
 def view_completion_scores(views: DataFrame, min_duration: int = 5000, max_time: int = 600000, recent_share: float = 0.15) -> DataFrame:
     """Per card view: time / card duration, z-scored within the user (population deviation; the
-    user's mean ratio stands in when the deviation is 0), the user's mean and deviation of time,
+    score is the user's mean ratio when the deviation is 0), the user's mean and deviation of time,
     and a recency rank with a flag for the user's newest share of views.
 
     The card duration is the median view time of the card over all users, derived here from the
@@ -80,8 +80,8 @@ def view_completion_scores(views: DataFrame, min_duration: int = 5000, max_time:
     recency = Window.partitionBy("deviceId").orderBy(F.col("eventTimestamp").desc(), F.col("hashId"))
     scored = rows.select(
         "deviceId", "hashId", "eventTimestamp", "time", "duration", "ratio",
-        ((F.col("ratio") - mean_r) / F.when(std_r == 0, mean_r).otherwise(std_r)).alias("z_score"),
+        F.when(std_r == 0, mean_r).otherwise((F.col("ratio") - mean_r) / F.nullif(std_r, F.lit(0.0))).alias("z_score"),
         F.avg("time").over(user).alias("user_mean_time"), F.stddev_pop("time").over(user).alias("user_std_time"),
         F.row_number().over(recency).alias("recency_rank"), F.count(F.lit(1)).over(user).alias("_n"),
     )
-    return scored.withColumn("recent", F.col("recency_rank") <= F.ceil(F.col("_n") * recent_share)).drop("_n")
+    return scored.withColumn("recent", F.col("recency_rank") / F.col("_n") <= recent_share).drop("_n")

@@ -72,7 +72,7 @@ def temporal_split(df: DataFrame, shard: str, order: Sequence[Column], train: fl
     numbered = positions(df, [shard], order, "_pos")
     sizes = numbered.groupBy(F.col(shard).alias("_shard")).agg(F.count(F.lit(1)).alias("_n"))
     j = numbered.join(F.broadcast(sizes), F.col(shard).eqNullSafe(F.col("_shard")))
-    split = F.when(F.col("_pos") <= F.floor(F.col("_n") * train), F.lit("train")).otherwise(F.lit("valid"))
+    split = F.when(F.col("_pos") <= F.floor(F.col("_n") * round(train * 1000) / 1000), F.lit("train")).otherwise(F.lit("valid"))
     return j.withColumn("split", split).drop("_pos", "_n", "_shard")
 
 

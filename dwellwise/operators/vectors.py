@@ -102,12 +102,12 @@ def idf_user_vectors(engaged: DataFrame, idf: DataFrame, items: DataFrame, dim:
 
 
 def weighted_user_vectors(pairs: DataFrame, items: DataFrame, weight: str) -> DataFrame:
-    """Per user: element-wise sum of weight x item vector and the weight sum, over vectored pairs."""
+    """Per user: element-wise sum of weight x item vector, the weight sum and the sum of absolute weights, over vectored pairs."""
     rows = pairs.filter(F.col(weight).isNotNull()).join(
         items.select(F.col("hid").alias("hashId"), "vector"), "hashId"
     ).select("deviceId", F.col(weight).alias("w"), scale("vector", weight).alias("v"))
     sums = grouped_vector_sum(rows, "deviceId")
-    weights = rows.groupBy("deviceId").agg(F.sum("w").alias("total_weight"))
+    weights = rows.groupBy("deviceId").agg(F.sum("w").alias("total_weight"), F.sum(F.abs("w")).alias("weight_size"))
     return sums.join(weights, "deviceId").drop("rows")
 
 
@@ -115,7 +115,8 @@ def decayed_user_vectors(clean: DataFrame, items: DataFrame, tau_ms: float = 864
     """User vectors weighted by dwell deviation from the user's median and recency decay.
 
     dev = pair dwell - the user's exact median pair dwell; decay = exp(-(t_max - t) / tau);
-    t_max is the newest pair time of the whole input. A zero weight sum gives a null vector.
+    t_max is the newest pair time of the whole input. Weights that cancel out give a null vector;
+    what rounding leaves of them is far below their size and counts as zero.
     """
     pairs = clean.select("deviceId", root_id("hashId").alias("hashId"), "overallTimeSpent",
                          epoch_ms("eventTimestamp").alias("t")).groupBy("deviceId", "hashId").agg(
@@ -131,7 +132,7 @@ def decayed_user_vectors(clean: DataFrame, items: DataFrame, tau_ms: float = 864
     vectored = weighted.join(items.select(F.col("hid").alias("hashId")), "hashId").select("deviceId").distinct()
     return vectored.join(sums, "deviceId", "left").select(
         "deviceId",
-        F.when(F.col("total_weight") != 0, F.transform("v", lambda x: x / F.col("total_weight"))).alias("vector"),
+        F.when(F.abs("total_weight") > 1e-12 * F.col("weight_size"), F.transform("v", lambda x: x / F.col("total_weight"))).alias("vector"),
     )
 
 

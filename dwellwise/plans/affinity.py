@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dwellwise.functions.columns import CATEGORY_ALIASES, month_bounds, shift_day
 from dwellwise.operators import affinity as aff
-from dwellwise.session import work_dir
+from dwellwise.session import fresh_dir
 from dwellwise.sources.tables import read_table
 
 DEFAULT_MONTH = "2026-10"
@@ -67,7 +67,7 @@ def profile_between(spark: SparkSession, root: str, begin: str, end: str) -> Dat
 
 def category_profile(spark: SparkSession, root: str, month: str = DEFAULT_MONTH, out: str | None = None) -> DataFrame:
     """Monthly category profile, written over the previous profile table and read back."""
-    out = out or work_dir(spark, "category_profile")
+    out = out or fresh_dir(spark, "category_profile")
     profile_between(spark, root, *month_bounds(month)).select(*PROFILE_COLUMNS).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

@@ -11,7 +11,7 @@ from dwellwise.operators import segments as seg
 from dwellwise.plans.interactions import content_roots, dwell_interactions_sql
 from dwellwise.plans.segments import decile_panel_for, decile_panel_sql, RUN_TIME
 from dwellwise.plans.vectors import idf_user_vectors
-from dwellwise.session import work_dir
+from dwellwise.session import fresh_dir
 from dwellwise.sources import sinks
 from dwellwise.sources.tables import read_table
 
@@ -38,7 +38,7 @@ def stand_in_old_clusters(spark: SparkSession, root: str, k_old: int = OLD_CLUST
 
 def _stable(spark: SparkSession, root: str) -> DataFrame:
     new = user_clusters(spark, root)
-    path = work_dir(spark, "stable_clusters")
+    path = fresh_dir(spark, "stable_clusters")
     cl.stabilize_clusters(spark, new, stand_in_old_clusters(spark, root)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -51,10 +51,10 @@ def stable_cluster_ids(spark: SparkSession, root: str) -> DataFrame:
 def changed_cluster_rows(spark: SparkSession, root: str, as_of: str = AS_OF, store: str | None = None) -> DataFrame:
     """Users whose stable cluster is new or changed, written into the cluster store by _id."""
     rows = cl.changed_rows(_stable(spark, root), stand_in_old_clusters(spark, root), as_of)
-    path = work_dir(spark, "changed_clusters")
+    path = fresh_dir(spark, "changed_clusters")
     rows.write.mode("overwrite").parquet(path)
     rows = spark.read.parquet(path)
-    sinks.publish(spark, rows, store or work_dir(spark, "cluster_store"))
+    sinks.publish(spark, rows, store or fresh_dir(spark, "cluster_store"))
     return rows
 
 
@@ -63,7 +63,7 @@ def cluster_dwell_scores(spark: SparkSession, root: str, store: str | None = Non
     engaged = inter.engaged_views(inter.dwell_interactions(read_table(spark, root, "front_events")))
     scores = cl.cluster_dwell_scores(engaged, _stable(spark, root))
     docs = scores.select(F.col("hashId").alias("_id"), "scores")
-    sinks.publish(spark, docs, store or work_dir(spark, "cluster_dwell_store"))
+    sinks.publish(spark, docs, store or fresh_dir(spark, "cluster_dwell_store"))
     return scores
 
 
@@ -80,7 +80,7 @@ def _popularity(spark: SparkSession, root: str, end: str | None) -> DataFrame:
 
 def item_score_upsert(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Yesterday's item popularity store merged with today's by key, written as a new snapshot."""
-    store = store or work_dir(spark, "item_score_store")
+    store = store or fresh_dir(spark, "item_score_store")
     current = _popularity(spark, root, "2026-10-30").withColumns({
         "createdAt": F.lit("2026-10-31 00:00:00").cast("timestamp"), "updatedAt": F.lit("2026-10-31 00:00:00").cast("timestamp"),
     })
@@ -98,7 +98,7 @@ def interest_map_patch(spark: SparkSession, root: str) -> DataFrame:
     """Stored interest maps (label month 2026-09) patched with labels of 2026-10 and 2026-11;
     users whose updated labels are all negative get their map cleared."""
     panel = decile_panel_for(spark, root, ("2026-08", "2026-09", "2026-10"))
-    panel_path = work_dir(spark, "patch_panel")
+    panel_path = fresh_dir(spark, "patch_panel")
     panel.write.mode("overwrite").parquet(panel_path)
     panel = spark.read.parquet(panel_path)
     current = seg.interest_documents(seg.stability_labels(seg.panel_stats(panel, end="2026-09")), RUN_TIME)
@@ -111,13 +111,15 @@ def cluster_score_refresh(spark: SparkSession, root: str, as_of: str = AS_OF, ou
     """Job: cluster user vectors, stabilise ids against the stored run (the stand-in assignment
     when the store is empty), write changed users, and upsert per-item cluster dwell and open
     scores. Returns the row counts written."""
-    out = out or work_dir(spark, "cluster_refresh")
+    out = out or fresh_dir(spark, "cluster_refresh")
     store = f"{out}/clusters"
     stored = sinks.read_store(spark, store)
     old = stored.select(F.col("_id").alias("deviceId"), "cluster") if stored is not None else stand_in_old_clusters(spark, root)
     stable = cl.stabilize_clusters(spark, user_clusters(spark, root), old)
     stable.write.mode("overwrite").parquet(f"{out}/stable")
     stable = spark.read.parquet(f"{out}/stable")
+    if stored is None:  # users who keep their cluster aren't among the changed rows, so the store starts with the old run
+        sinks.publish(spark, old.select(F.col("deviceId").alias("_id"), "cluster", F.lit(None).cast("timestamp").alias("updatedAt")), store)
     changed = cl.changed_rows(stable, old, as_of)
     sinks.publish(spark, changed, store)
     engaged = inter.engaged_views(inter.dwell_interactions(read_table(spark, root, "front_events")))

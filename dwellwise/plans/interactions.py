@@ -13,7 +13,7 @@ from dwellwise.functions.columns import root_id
 from dwellwise.operators import interactions as ops
 from dwellwise.sources import raw_logs
 from dwellwise.sources.tables import read_table
-from dwellwise.session import work_dir
+from dwellwise.session import fresh_dir
 
 
 def _front(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +75,7 @@ def user_item_activity(spark: SparkSession, root: str, begin: str | None = None,
 def _write_bad_count(spark: SparkSession, name: str, count: int) -> None:
     spark.createDataFrame([(name, count)], "stream string, bad_lines long").coalesce(1).write.mode(
         "overwrite"
-    ).json(work_dir(spark, f"bad_lines/{name}"))
+    ).json(fresh_dir(spark, f"bad_lines/{name}"))
 
 
 def raw_view_interactions(spark: SparkSession, root: str) -> DataFrame:

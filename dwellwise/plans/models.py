@@ -17,7 +17,7 @@ from dwellwise.operators import training as tr
 from dwellwise.operators import vectors as vec
 from dwellwise.plans.training import ANCHOR, LEVELS, _levels_with_users, level_order, open_rows
 from dwellwise.plans.vectors import VECTOR_DIM, idf_user_vectors, item_vectors
-from dwellwise.session import work_dir
+from dwellwise.session import fresh_dir
 from dwellwise.sources import sinks
 from dwellwise.sources.tables import read_table
 
@@ -29,7 +29,7 @@ FEATURE_WIDTH = 2 * VECTOR_DIM
 
 
 def _open_model_dir(spark: SparkSession) -> str:
-    return work_dir(spark, "open_model")
+    return fresh_dir(spark, "open_model")
 
 
 def notification_open_model(spark: SparkSession, root: str, anchor: str = ANCHOR, out: str | None = None) -> DataFrame:
@@ -81,7 +81,7 @@ def open_forest_model(spark: SparkSession, root: str) -> DataFrame:
     pred = mdl.score(mdl.fit_forest(train), test, ["deviceId", "hashId", "label"]).select(
         "deviceId", "hashId", "label", F.col("prediction").cast("int").alias("prediction")
     )
-    path = work_dir(spark, "open_forest_predictions")
+    path = fresh_dir(spark, "open_forest_predictions")
     pred.write.mode("overwrite").parquet(path)
     pred = spark.read.parquet(path)
     err = pred.agg(F.avg((F.col("label") != F.col("prediction")).cast("double"))).first()[0]
@@ -122,7 +122,7 @@ def _level_names(col: str):
 def interest_level_classifier(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Job: four-class interest-level model (hidden 521, 256, 512) trained on the earlier labels
     of each shard; predictions for the later ones. Saves the model and its training history."""
-    out = out or work_dir(spark, "level_model")
+    out = out or fresh_dir(spark, "level_model")
     rows_path = f"{out}/rows"
     level_rows(spark, root).write.mode("overwrite").parquet(rows_path)
     rows = spark.read.parquet(rows_path)
@@ -147,7 +147,7 @@ def training_history(spark: SparkSession, root: str) -> DataFrame:
     """Per-iteration training loss of the interest-level model, with validation cross-entropy
     and accuracy."""
     rows = level_rows(spark, root)
-    path = work_dir(spark, "history_rows")
+    path = fresh_dir(spark, "history_rows")
     rows.write.mode("overwrite").parquet(path)
     rows = spark.read.parquet(path)
     train, valid = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "valid")
@@ -158,9 +158,9 @@ def training_history(spark: SparkSession, root: str) -> DataFrame:
     return history_rows(spark, model, pred).withColumn("validation_log_loss", F.lit(log_loss).cast("double"))
 
 
-def level_cross_validation(spark: SparkSession, root: str, folds: int = 5, out: str | None = None) -> DataFrame:
-    """Stratified k-fold accuracy of each candidate network, the best candidate flagged and refit."""
-    out = out or work_dir(spark, "level_cv")
+def level_cross_validation(spark: SparkSession, root: str, folds: int = 5, out: str | None = None, max_iter: int = 30) -> DataFrame:
+    """Stratified k-fold accuracy of each candidate network; the best is flagged and refit the same way."""
+    out = out or fresh_dir(spark, "level_cv")
     rows = level_rows(spark, root).withColumn("_h", F.xxhash64(F.lit(7), "deviceid", "hashid", "eventtimestamp"))
     numbered = positions(rows, ["level"], [F.col("_h"), F.col("deviceid"), F.col("hashid"), F.col("eventtimestamp")], "_pos")
     numbered = numbered.withColumn("fold", (F.pmod(F.col("_pos") - 1, F.lit(folds))).cast("int"))
@@ -169,7 +169,7 @@ def level_cross_validation(spark: SparkSession, root: str, folds: int = 5, out:
     results = []
     for name, hidden in LEVEL_CANDIDATES.items():
         for f in range(folds):
-            model = _level_model(data.filter(F.col("fold") != f), hidden, max_iter=30)
+            model = _level_model(data.filter(F.col("fold") != f), hidden, max_iter)
             held = mdl.score(model, data.filter(F.col("fold") == f), ["label"])
             acc = held.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
             results.append((name, f, float(acc) if acc is not None else None))
@@ -179,7 +179,7 @@ def level_cross_validation(spark: SparkSession, root: str, folds: int = 5, out:
     means = sorted(((r.mean_accuracy if r.mean_accuracy is not None else -1.0, -order[r.candidate], r.candidate) for r in stats.collect()),
                    reverse=True)
     best = means[0][2]
-    _level_model(data, LEVEL_CANDIDATES[best]).write().overwrite().save(f"{out}/best_model")
+    _level_model(data, LEVEL_CANDIDATES[best], max_iter).write().overwrite().save(f"{out}/best_model")
     return table.join(stats, "candidate").withColumn("best", F.col("candidate") == F.lit(best))
 
 
@@ -204,7 +204,7 @@ def dwell_regression(spark: SparkSession, root: str, out: str | None = None) ->
     the elastic-net fit (0.3, mix 0.8, 100 iterations) are compared by 3-fold cross-validation
     on the training rows and the better one is kept. Coefficients, intercept and train/test
     RMSE and R-squared are written under ``out``."""
-    out = out or work_dir(spark, "dwell_regression")
+    out = out or fresh_dir(spark, "dwell_regression")
     rows = dwell_rows(spark, root)
     rows.write.mode("overwrite").parquet(f"{out}/rows")
     rows = spark.read.parquet(f"{out}/rows")
@@ -219,14 +219,14 @@ def dwell_regression(spark: SparkSession, root: str, out: str | None = None) ->
 
 def dwell_tree_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Decision-tree dwell regression (depth 5) on user and item vectors; test predictions."""
-    out = out or work_dir(spark, "dwell_tree")
+    out = out or fresh_dir(spark, "dwell_tree")
     rows = dwell_rows(spark, root)
     return _regression_output(spark, mdl.fit_tree(rows.filter(F.col("split") == "train")), rows, out)
 
 
 def dwell_boosted_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Gradient-boosted dwell regression (10 iterations, squared loss); test predictions."""
-    out = out or work_dir(spark, "dwell_boosted")
+    out = out or fresh_dir(spark, "dwell_boosted")
     rows = dwell_rows(spark, root)
     return _regression_output(spark, mdl.fit_boosted(rows.filter(F.col("split") == "train")), rows, out)
 

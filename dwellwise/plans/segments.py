@@ -23,7 +23,7 @@ from dwellwise.plans.affinity import (
     engagement_ratios_sql,
     feature_window,
 )
-from dwellwise.session import work_dir
+from dwellwise.session import fresh_dir
 from dwellwise.sources import sinks
 from dwellwise.sources.tables import read_table
 
@@ -60,11 +60,11 @@ def stability_labels(spark: SparkSession, root: str) -> DataFrame:
 def interest_documents(spark: SparkSession, root: str, run_time: str = RUN_TIME, store: str | None = None) -> DataFrame:
     """Per-user category -> stability label documents, published by _id; all-negative users listed."""
     docs = seg.interest_documents(seg.stability_labels(seg.panel_stats(decile_panel_for(spark, root, PANEL_MONTHS))), run_time)
-    path = work_dir(spark, "interest_documents_run")
+    path = fresh_dir(spark, "interest_documents_run")
     docs.write.mode("overwrite").parquet(path)
     docs = spark.read.parquet(path)
-    sinks.publish(spark, docs.drop("all_negative"), store or work_dir(spark, "interest_store"))
-    docs.filter(F.col("all_negative")).select("_id").write.mode("overwrite").parquet(work_dir(spark, "all_negative_users"))
+    sinks.publish(spark, docs.drop("all_negative"), store or fresh_dir(spark, "interest_store"))
+    docs.filter(F.col("all_negative")).select("_id").write.mode("overwrite").parquet(fresh_dir(spark, "all_negative_users"))
     return docs
 
 
@@ -280,7 +280,7 @@ def interest_segmentation(spark: SparkSession, root: str, months: Sequence[str]
     """Monthly job: affinity features and deciles per month, the stacked panel, its statistics
     and stability labels, and the published interest documents with the all-negative list.
     Every stage is written under ``out``; returns the row count of each."""
-    out = out or work_dir(spark, "interest_segmentation")
+    out = out or fresh_dir(spark, "interest_segmentation")
     decile_panel_for(spark, root, months).write.mode("overwrite").parquet(f"{out}/panel")
     panel = spark.read.parquet(f"{out}/panel")
     seg.panel_stats(panel).write.mode("overwrite").parquet(f"{out}/panel_stats")

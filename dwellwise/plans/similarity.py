@@ -10,7 +10,7 @@ from dwellwise.operators import interactions as inter
 from dwellwise.operators import similarity as sim
 from dwellwise.plans.interactions import RAW_VIEW_INTERACTIONS_SQL, dwell_interactions_sql
 from dwellwise.plans.vectors import VALID_ITEM_VECTORS_SQL, VECTOR_DIM, item_vectors
-from dwellwise.session import work_dir
+from dwellwise.session import fresh_dir
 from dwellwise.sources import raw_logs, sinks
 from dwellwise.sources.tables import read_table
 
@@ -50,10 +50,10 @@ def item_similarity_scores(spark: SparkSession, root: str, as_of: str = AS_OF, s
     """Daily job: row-normalised cosine times the target's mean dwell for every ordered pair,
     published as one document per source item. Returns the pair scores (ids as root + '-1')."""
     scores = sim.dwell_weighted_scores(_items(spark, root), _window_mean_dwell(spark, root))
-    path = work_dir(spark, "similarity_scores")
+    path = fresh_dir(spark, "similarity_scores")
     scores.write.mode("overwrite").parquet(path)
     scores = spark.read.parquet(path)
-    sinks.publish(spark, sim.similarity_documents(scores, as_of), store or work_dir(spark, "similarity_store"))
+    sinks.publish(spark, sim.similarity_documents(scores, as_of), store or fresh_dir(spark, "similarity_store"))
     return scores.select(F.concat("src", F.lit("-1")).alias("src"), F.concat("dst", F.lit("-1")).alias("dst"), "score")
 
 
@@ -70,7 +70,7 @@ def _fit(spark: SparkSession, root: str, k: int) -> dict:
 def whitening_fit(spark: SparkSession, root: str, k: int = WHITENING_K, out: str | None = None) -> DataFrame:
     """Whitening transform of the item vectors (mean, eigenvalues, leading k kernel columns), saved."""
     frame = emb.whitening_frame(spark, _fit(spark, root, k))
-    out = out or work_dir(spark, "whitening")
+    out = out or fresh_dir(spark, "whitening")
     frame.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -80,22 +80,24 @@ def whitened_item_vectors(spark: SparkSession, root: str, k: int = WHITENING_K)
     return emb.apply_whitening(item_vectors(spark, root).select("hid", "vector"), _fit(spark, root, k))
 
 
-def text_embeddings(spark: SparkSession, root: str, pooling: str = "mean") -> DataFrame:
-    """Pending item texts encoded in batches by the stand-in hashing encoder with mean pooling."""
-    return emb.embed_texts(pending_embedding_items(spark, root), emb.hashing_encoder(VECTOR_DIM), pooling)
+def text_embeddings(spark: SparkSession, root: str, pooling: str = "mean", encoder=None) -> DataFrame:
+    """Pending item texts encoded in batches by ``encoder`` (a hashing encoder by default) with mean pooling."""
+    return emb.embed_texts(pending_embedding_items(spark, root), encoder or emb.hashing_encoder(VECTOR_DIM), pooling)
 
 
 def embedding_refresh(spark: SparkSession, root: str, embed_date: str = "2026-11-01", store: str | None = None,
-                      transform: str | None = None, k: int = WHITENING_K) -> DataFrame:
-    """Incremental job: embed pending items, whiten with the saved transform (fitted and saved
-    on first use) and append them to the vector store under their embed date."""
-    transform = transform or work_dir(spark, "whitening")
+                      transform: str | None = None, k: int = WHITENING_K, encoder=None) -> DataFrame:
+    """Incremental job: embed pending items that ``store`` lacks, whiten with the saved transform
+    (fitted and saved on first use) and append them to the store under their embed date."""
+    transform = transform or fresh_dir(spark, "whitening")
     if not sinks.path_exists(spark, transform):
         emb.whitening_frame(spark, _fit(spark, root, k)).write.mode("errorifexists").parquet(transform)
     model = emb.load_whitening(spark.read.parquet(transform))
-    encoded = text_embeddings(spark, root).withColumnRenamed("hashId", "hid")
+    store = store or fresh_dir(spark, "vector_store")
+    encoded = text_embeddings(spark, root, encoder=encoder).withColumnRenamed("hashId", "hid")
+    if sinks.path_exists(spark, store):
+        encoded = encoded.join(spark.read.parquet(store).select("hid").distinct(), "hid", "left_anti")
     whitened = emb.apply_whitening(encoded, model).withColumn("embed_date", F.lit(embed_date).cast("date"))
-    store = store or work_dir(spark, "vector_store")
     whitened.write.mode("append").partitionBy("embed_date").parquet(store)
     return spark.read.schema(whitened.schema).parquet(store).filter(F.col("embed_date") == F.lit(embed_date).cast("date"))
 

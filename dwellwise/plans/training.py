@@ -13,7 +13,7 @@ from dwellwise.operators import training as tr
 from dwellwise.plans.buckets import AS_OF as FEATURE_AS_OF, FEATURE_INTERACTIONS_SQL, USER_BUCKET_FEATURES_SQL
 from dwellwise.plans.interactions import ITEM_POPULARITY_SQL, NOTIFICATION_INTERACTIONS_SQL, content_roots, dwell_interactions_sql
 from dwellwise.plans.vectors import VALID_ITEM_VECTORS_SQL, idf_user_vectors_sql, idf_vectors_for, item_vectors
-from dwellwise.session import work_dir
+from dwellwise.session import fresh_dir
 from dwellwise.sources import sinks
 from dwellwise.sources.tables import read_table
 
@@ -71,7 +71,7 @@ def training_shards(spark: SparkSession, root: str, shards: int = 400, out: str
         "shard", F.coalesce(F.pmod("devicehashcode", F.lit(shards)), F.lit(-1)).cast("int")
     )
     numbered = positions(rows, ["shard"], level_order()).select("deviceid", "hashid", "eventtimestamp", "shard", "pos", "level")
-    out = out or work_dir(spark, "training_shards")
+    out = out or fresh_dir(spark, "training_shards")
     sinks.write_sharded(numbered, out, "shard", ["pos"])
     return spark.read.parquet(out).select("deviceid", "hashid", "eventtimestamp", "shard", "pos")
 

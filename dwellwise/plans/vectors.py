@@ -12,7 +12,7 @@ from dwellwise.operators import interactions as inter
 from dwellwise.operators import vectors as vec
 from dwellwise.plans.interactions import CLEAN_VIEW_EVENTS_SQL, engaged_views_sql
 from dwellwise.sources.tables import read_table
-from dwellwise.session import work_dir
+from dwellwise.session import fresh_dir
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ def item_vectors(spark: SparkSession, root: str, report: bool = False) -> DataFr
         n = rejected.count()
         log.warning("rejected %d item-vector rows holding null or NaN elements", n)
         spark.createDataFrame([(n,)], "rejected_rows long").coalesce(1).write.mode("overwrite").json(
-            work_dir(spark, "item_vectors_rejected")
+            fresh_dir(spark, "item_vectors_rejected")
         )
     return best
 
@@ -87,7 +87,7 @@ def left_out_users(spark: SparkSession, root: str, as_of: str = "2026-11-01", ou
     base = read_table(spark, root, "levels").select("deviceid").distinct()
     kept = idf_user_vectors(spark, root).select(F.col("deviceId").alias("deviceid"))
     lost = base.join(kept, "deviceid", "left_anti").withColumn("as_of", F.lit(as_of).cast("date"))
-    out = out or work_dir(spark, "left_out_users")
+    out = out or fresh_dir(spark, "left_out_users")
     lost.write.mode("append").partitionBy("as_of").option("header", True).csv(out)
     return lost
 
