@@ -150,8 +150,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> T
     """
     known = labels.filter("toxic in (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
     drawn = [known.filter(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for c in (0, 1)]
-    sample = docs.select("doc_id", "text").join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id").orderBy("doc_id").select("text", "toxic").toArrow()
-    return train(sample.column("text").combine_chunks() if sample.num_rows else pa.array([], pa.string()), sample.column("toxic").to_numpy())
+    sample = docs.select("doc_id", "text").join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id").select("doc_id", "text", "toxic")
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list(batches)
+        texts = pa.concat_arrays([pa.array([], pa.string()), *(b.column("text").cast(pa.string()) for b in rows)])
+        m = train(texts, np.concatenate([np.zeros(0, np.int32), *(b.column("toxic").to_numpy() for b in rows)]))
+        yield pa.RecordBatch.from_pylist([{"subwords": m.subwords.tobytes(), "bias": float(m.bias), "scale": m.scale, "shift": m.shift}])
+
+    # The sample is bounded, so one task can hold it; only the model comes back.
+    m = sample.repartition(1).sortWithinPartitions("doc_id").mapInArrow(fit, "subwords binary, bias double, scale double, shift double").first()
+    return train(pa.array([], pa.string()), np.zeros(0)) if m is None else ToxicityModel(np.frombuffer(m.subwords, np.float32), m.bias, m.scale, m.shift)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
