@@ -1,20 +1,19 @@
 """Structured Streaming versions of the live jobs.
 
-Each job is a stateful streaming aggregation with a watermark and a checkpoint. In update mode
-each micro-batch emits the current aggregate of the keys it touched; ``foreachBatch`` writes
-those rows to a folder named by the batch id, so a replayed batch overwrites its own output
-and a restart from the checkpoint neither loses nor double-counts input. The aggregates only
-grow (maxima, sums, counts), so the final table is the largest value emitted per key.
+Each micro-batch is aggregated on its own and written to a folder named by its batch id, so a
+replayed batch overwrites its own output and a restart from the checkpoint neither loses nor
+double-counts input. Reading combines the batches: maxima of maxima, sums of counts. The stream
+itself keeps no state, so a row counts however late it lands, and nothing grows but the output.
 
 Malformed raw lines are set aside by a second query on the same source into a file sink,
-which Spark writes exactly once per batch.
+which Spark writes exactly once per batch; ``malformed_counts`` counts them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellwise.functions.columns import LOCAL_ZONE, epoch_ts
@@ -25,28 +24,38 @@ from dwellwise.sources.tables import SCHEMAS, ensure_utc
 RAW_LINES_SCHEMA = SCHEMAS["raw_lines"]
 
 
-def _emit_partials(out: str):
+def aggregate_batches(rows: DataFrame, keys: Sequence[str], values: Sequence[Column], out: str, checkpoint: str) -> None:
+    """Run the stream ``rows`` over all input that has landed, writing the aggregate of each micro-batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id:09d}")
-    return write
+        batch.groupBy(*keys).agg(*values).write.mode("overwrite").parquet(f"{out}/batch={batch_id:09d}")
 
+    _run(rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
-def read_partials(spark: SparkSession, out: str, schema, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The final table of a job: per key, the largest value each column reached."""
+
+def combine_batches(spark: SparkSession, out: str, schema: str, keys: Sequence[str], values: Sequence[Column]) -> DataFrame:
+    """The final table of a job: the aggregates of all its micro-batches, aggregated again."""
     rows = spark.read.schema(schema).parquet(out) if sinks.path_exists(spark, out) else spark.createDataFrame([], schema)
-    return rows.groupBy(*keys).agg(*[F.max(v).alias(v) for v in values])
+    return rows.groupBy(*keys).agg(*values)
 
 
 def _run(query) -> None:
     query.awaitTermination()
 
 
-def quarantine_malformed(parsed_bad: DataFrame, out: str, checkpoint: str) -> None:
-    """Append malformed lines to ``out`` (exactly once per batch)."""
-    _run(parsed_bad.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+def quarantine_malformed(parsed: DataFrame, out: str, checkpoint: str) -> None:
+    """Append the malformed lines of ``parsed`` to ``out`` (exactly once per batch)."""
+    bad = parsed.filter(F.col("bad")).select("stream", "day", "hour", "line")
+    _run(bad.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
 
 
+def malformed_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Malformed lines per stream and folder hour that the job writing to ``out`` has set aside."""
+    path, schema = f"{out}/malformed", "stream string, day string, hour string, line string"
+    rows = spark.read.schema(schema).parquet(path) if sinks.path_exists(spark, path) else spark.createDataFrame([], schema)
+    return rows.groupBy("stream", "day", "hour").agg(F.count("*").alias("lines"))
+
+
 def raw_line_stream(spark: SparkSession, landing: str, stream: str, max_files: int = 8) -> DataFrame:
     """Raw log lines of one stream as they land, with a declared schema."""
     ensure_utc(spark)
@@ -54,44 +63,27 @@ def raw_line_stream(spark: SparkSession, landing: str, stream: str, max_files: i
             .filter(F.col("stream") == stream))
 
 
-def live_view_interactions(spark: SparkSession, landing: str, out: str, checkpoint: str, watermark: str = "2 hours",
-                           max_files: int = 8) -> DataFrame:
-    """Per UTC folder day, user and root item, the maximum valid dwell of raw view lines as they
-    land. Event time is the start of the line's hour folder."""
-    lines = raw_line_stream(spark, landing, "views", max_files).withColumn(
-        "ts", F.to_timestamp(F.concat_ws(" ", "day", "hour"), "yyyy/MM/dd HH")
-    )
-    parsed = raw_logs.parse_view_lines(lines)
-    quarantine_malformed(parsed.filter(F.col("bad")).select("stream", "day", "hour", "line"),
-                         f"{out}/_malformed", f"{checkpoint}/malformed")
-    recs = raw_logs.view_records(parsed, keep=("day", "ts"))
-    agg = recs.withWatermark("ts", watermark).groupBy(F.window("ts", "1 day"), "day", "deviceId", "hashId").agg(
-        F.max("timeSpent").alias("timeSpent")
-    ).select("day", "deviceId", "hashId", "timeSpent")
-    _run(agg.writeStream.outputMode("update").foreachBatch(_emit_partials(f"{out}/partials"))
-         .option("checkpointLocation", f"{checkpoint}/views").trigger(availableNow=True).start())
-    schema = "day string, deviceId string, hashId string, timeSpent long"
-    return read_partials(spark, f"{out}/partials", schema, ["day", "deviceId", "hashId"], ["timeSpent"])
-
-
-def live_notification_interactions(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                                   watermark: str = "3 days", max_files: int = 8) -> DataFrame:
+def live_view_interactions(spark: SparkSession, landing: str, out: str, checkpoint: str, max_files: int = 8) -> DataFrame:
+    """Per UTC folder day, user and root item, the maximum valid dwell of raw view lines as they land."""
+    parsed = raw_logs.parse_view_lines(raw_line_stream(spark, landing, "views", max_files))
+    quarantine_malformed(parsed, f"{out}/malformed", f"{checkpoint}/malformed")
+    keys, values = ["day", "deviceId", "hashId"], [F.max("timeSpent").alias("timeSpent")]
+    aggregate_batches(raw_logs.view_records(parsed, keep=("day",)), keys, values, f"{out}/partials", f"{checkpoint}/views")
+    return combine_batches(spark, f"{out}/partials", "day string, deviceId string, hashId string, timeSpent long", keys, values)
+
+
+def live_notification_interactions(spark: SparkSession, landing: str, out: str, checkpoint: str, max_files: int = 8) -> DataFrame:
     """Per UTC day of 'at', user and root item: shown and opened counts and maximum dwell of raw
-    notification lines as they land (repeated lines count again)."""
-    lines = raw_line_stream(spark, landing, "notifications", max_files)
-    parsed = raw_logs.parse_notification_lines(lines)
-    quarantine_malformed(parsed.filter(F.col("bad")).select("stream", "day", "hour", "line"),
-                         f"{out}/_malformed", f"{checkpoint}/malformed")
-    recs = raw_logs.notification_records(parsed).withColumn("ts", F.timestamp_millis("at_ms")).filter(F.col("ts").isNotNull())
-    agg = recs.withWatermark("ts", watermark).groupBy(F.window("ts", "1 day"), "deviceId", "hashId").agg(
-        F.max("short_time").alias("timeSpent"), F.sum("opened").alias("notiOpened"), F.sum("shown").alias("shownSum"),
-    ).select(F.to_date(F.col("window.start")).alias("day"), "deviceId", "hashId", "timeSpent", "notiOpened", "shownSum")
-    _run(agg.writeStream.outputMode("update").foreachBatch(_emit_partials(f"{out}/partials"))
-         .option("checkpointLocation", f"{checkpoint}/notifications").trigger(availableNow=True).start())
-    schema = "day date, deviceId string, hashId string, timeSpent double, notiOpened long, shownSum long"
-    final = read_partials(spark, f"{out}/partials", schema, ["day", "deviceId", "hashId"], ["timeSpent", "notiOpened", "shownSum"])
-    return final.select("day", "deviceId", "hashId", "timeSpent", "notiOpened",
-                        F.greatest("shownSum", "notiOpened").alias("notiShown"))
+    notification lines as they land (repeated lines count again). Records without a time have a
+    null day."""
+    parsed = raw_logs.parse_notification_lines(raw_line_stream(spark, landing, "notifications", max_files))
+    quarantine_malformed(parsed, f"{out}/malformed", f"{checkpoint}/malformed")
+    recs = raw_logs.notification_records(parsed).withColumn("day", F.to_date(F.timestamp_millis("at_ms")))
+    keys, counts = ["day", "deviceId", "hashId"], [F.sum(c).alias(c) for c in ("opened", "shown")]
+    aggregate_batches(recs, keys, [F.max("short_time").alias("timeSpent"), *counts], f"{out}/partials", f"{checkpoint}/notifications")
+    schema = "day date, deviceId string, hashId string, timeSpent double, opened long, shown long"
+    final = combine_batches(spark, f"{out}/partials", schema, keys, [F.max("timeSpent").alias("timeSpent"), *counts])
+    return final.select(*keys, "timeSpent", F.col("opened").alias("notiOpened"), F.greatest("shown", "opened").alias("notiShown"))
 
 
 def live_item_stats(spark: SparkSession, landing: str, history: DataFrame, items: DataFrame, out: str, checkpoint: str,
@@ -99,30 +91,25 @@ def live_item_stats(spark: SparkSession, landing: str, history: DataFrame, items
     """Merge each micro-batch of live view interactions into the stored interactions (the pair's
     live maximum so far replaces its stored dwell) and refresh item smoothed mean dwell.
 
-    ``history`` is (deviceId, hashId, overallTimeSpent); every batch writes a new store
-    snapshot, so a replayed batch rebuilds the same snapshot.
+    ``history`` (deviceId, hashId, overallTimeSpent) fills the store before the first batch. Every
+    batch writes a new snapshot from the last one. The store marks live pairs, whose dwell only
+    rises, so a replayed batch changes nothing.
     """
-    store = f"{out}/store"
-    base = f"{out}/history"
-    history.write.mode("overwrite").parquet(base)
-    lines = raw_line_stream(spark, landing, "views", max_files)
-    recs = raw_logs.view_records(raw_logs.parse_view_lines(lines))
-    live = recs.groupBy("deviceId", "hashId").agg(F.max("timeSpent").alias("timeSpent"))
-    partials = f"{out}/partials"
+    store, keys = f"{out}/store", ["deviceId", "hashId"]
+    if sinks.read_store(spark, store) is None:
+        sinks.write_snapshot(spark, history.select(*keys, "overallTimeSpent", F.lit(False).alias("live")), store)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{partials}/batch={batch_id:09d}")
-        so_far = spark.read.parquet(partials).groupBy("deviceId", "hashId").agg(
-            F.max("timeSpent").cast("double").alias("overallTimeSpent")
-        )
-        merged = sinks.replace_by_key(spark.read.parquet(base), so_far, ["deviceId", "hashId"])
+        current = sinks.read_store(spark, store)
+        seen = batch.select(*keys, F.col("timeSpent").cast("double").alias("overallTimeSpent"), F.lit(True).alias("live"))
+        # Any live value beats the stored one, then the greatest counts.
+        best = F.max(F.struct("live", "overallTimeSpent")).alias("best")
+        merged = current.unionByName(seen).groupBy(*keys).agg(best).select(*keys, "best.overallTimeSpent", "best.live")
         sinks.write_snapshot(spark, merged, store)
 
-    _run(live.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", f"{checkpoint}/stats")
-         .trigger(availableNow=True).start())
-    current = sinks.read_store(spark, store)
-    merged = current if current is not None else spark.read.parquet(base)
-    return inter.item_popularity(merged, items).select("hashId", "pairs", "dwell_sum", "mean_dwell")
+    recs = raw_logs.view_records(raw_logs.parse_view_lines(raw_line_stream(spark, landing, "views", max_files)))
+    _run(recs.writeStream.foreachBatch(merge).option("checkpointLocation", f"{checkpoint}/stats").trigger(availableNow=True).start())
+    return inter.item_popularity(sinks.read_store(spark, store), items).select("hashId", "pairs", "dwell_sum", "mean_dwell")
 
 
 def event_stream(spark: SparkSession, landing: str, family: str, max_files: int = 8) -> DataFrame:
@@ -134,24 +121,20 @@ def event_stream(spark: SparkSession, landing: str, family: str, max_files: int
 
 
 def live_event_counts(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                      families: Sequence[str] = ("front", "deck", "other", "search"), watermark: str = "10 days",
+                      families: Sequence[str] = ("front", "deck", "other", "search"),
                       zone: str = LOCAL_ZONE, max_files: int = 8) -> DataFrame:
     """Streaming count of events per local day, family and event name across event families.
 
-    The watermark trails the newest event time by ten days, so rows up to nine days late still
-    count; rows without a time are dropped.
+    Rows count however late they land; rows without a time are dropped.
     """
     rows = None
     for fam in families:
         s = event_stream(spark, landing, fam, max_files)
         rows = s if rows is None else rows.unionByName(s)
     timed = rows.filter(F.col("eventTimestamp").isNotNull()).withColumn(
-        "local", F.from_utc_timestamp(epoch_ts("eventTimestamp"), zone)
+        "day", F.to_date(F.from_utc_timestamp(epoch_ts("eventTimestamp"), zone))
     )
-    agg = timed.withWatermark("local", watermark).groupBy(F.window("local", "1 day"), "family", "eventName").agg(
-        F.count(F.lit(1)).alias("events")
-    ).select(F.to_date(F.col("window.start")).alias("day"), "family", "eventName", "events")
-    _run(agg.writeStream.outputMode("update").foreachBatch(_emit_partials(f"{out}/partials"))
-         .option("checkpointLocation", f"{checkpoint}/events").trigger(availableNow=True).start())
-    return read_partials(spark, f"{out}/partials", "day date, family string, eventName string, events long",
-                         ["day", "family", "eventName"], ["events"])
+    keys = ["day", "family", "eventName"]
+    aggregate_batches(timed, keys, [F.count("*").alias("events")], f"{out}/partials", f"{checkpoint}/events")
+    return combine_batches(spark, f"{out}/partials", "day date, family string, eventName string, events long", keys,
+                           [F.sum("events").alias("events")])
