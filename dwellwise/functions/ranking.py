@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dwellwise.session import stored
+
 
 def _range_checkpoint(df: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """``df`` range-partitioned on (group, order) and checkpointed, with its partition id in ``_pid``."""
@@ -58,6 +60,8 @@ def grouped_percent_rank(df: DataFrame, keys: Sequence[str], value: str, out: st
     """
     keys = list(keys)
     order = [F.col(value).asc_nulls_first()]
+    if spread:
+        df = stored(df, "ranked")  # read twice: to count its values and to take their ranks
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
     if spread:
         ranged = _range_checkpoint(counts, keys, order)

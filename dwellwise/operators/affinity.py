@@ -158,12 +158,10 @@ def cohort_column(created: str = "created_datetime", flag: str = "power_user_flg
     return F.when(F.col(created) < F.lit(cutoff).cast("timestamp"), F.lit("before_cutoff")).otherwise(F.col(flag))
 
 
-def category_profile(
-    ratios: DataFrame, users: DataFrame, active: DataFrame, colours: DataFrame,
-    categories: Sequence[str] = PROFILE_CATEGORIES, cutoff: str = "2025-01-01", by: Sequence[str] = (),
-) -> DataFrame:
-    """Per (user, listed category): cohort, active days, dwell percentile within the cohort,
-    and percent ranks within the user; plus the preferred colour."""
+def affinity_ranks(ratios: DataFrame, users: DataFrame, categories: Sequence[str] = PROFILE_CATEGORIES,
+                   cutoff: str = "2025-01-01", by: Sequence[str] = ()) -> DataFrame:
+    """Per (user, listed category): cohort, dwell percentile within the cohort, and percent ranks
+    within the user."""
     by = list(by)
     cohorts = users.select("deviceid", cohort_column(cutoff=cutoff).alias("cohort"))
     rows = ratios.join(cohorts, "deviceid").filter(F.col("category").isin(*categories)).withColumns({
@@ -172,15 +170,21 @@ def category_profile(
     })
     rows = grouped_percent_rank(rows, [*by, "cohort", "category", "_tv"], "avg_time_spent", "_pr")
     rows = rows.withColumn("ts_percentile", F.round(F.col("_pr") * 100, 5))
-    rows = rows.withColumns({
+    return rows.withColumns({
         "rank_ts": percent_rank_over([*by, "deviceid", "_sv"], "ts_percentile"),
         "rank_views": percent_rank_over([*by, "deviceid", "_sv"], "short_views"),
     })
-    rows = rows.join(active.select(*by, "deviceid", "days_active"), [*by, "deviceid"], "left").join(
-        colours.select(*by, F.col("deviceId").alias("deviceid"), "category", "color"), [*by, "deviceid", "category"], "left"
+
+
+def category_profile(ratios: DataFrame, users: DataFrame, active: DataFrame, colours: DataFrame,
+                     categories: Sequence[str] = PROFILE_CATEGORIES, cutoff: str = "2025-01-01") -> DataFrame:
+    """The affinity ranks of each user and category, with active days and the preferred colour."""
+    rows = affinity_ranks(ratios, users, categories, cutoff)
+    rows = rows.join(active.select("deviceid", "days_active"), "deviceid", "left").join(
+        colours.select(F.col("deviceId").alias("deviceid"), "category", "color"), ["deviceid", "category"], "left"
     )
     return rows.select(
-        *by, "deviceid", "category", "cohort", "days_active", "ts_percentile", "rank_ts", "rank_views", "color",
+        "deviceid", "category", "cohort", "days_active", "ts_percentile", "rank_ts", "rank_views", "color",
         "short_views", "total_views",
     )
 
@@ -205,12 +209,14 @@ def depth_band(pos: str = "pos", edges: Sequence[int] = DEPTH_BAND_EDGES):
 
 def depth_band_scores(front: DataFrame, content: DataFrame, begin: str | None, end: str | None,
                       edges: Sequence[int] = DEPTH_BAND_EDGES, apps: Sequence[str] = MAIN_APP_NAMES,
-                      by: Sequence[str] = ()) -> DataFrame:
-    """Per (user, content category): sum of the four band ranks of average clipped dwell / bands present."""
+                      by: Sequence[str] = (), with_depth: bool = True) -> DataFrame:
+    """Per (user, content category): sum of the four band ranks of average clipped dwell / bands present.
+
+    The user's deepest position costs a second numbering of the views; ``with_depth=False`` leaves it out.
+    """
     by = list(by)
     views = in_date_range(front, begin, end).filter(app_allowed("appName", apps))
     numbered = session_positions(views, by)
-    depth = numbered.groupBy(*by, "deviceId").agg(F.max("pos").alias("depth"))
     cats = content.select(F.col("_id").alias("hashId"), F.col("categories").alias("content_categories")).filter(
         F.size("content_categories") > 0
     )
@@ -228,17 +234,18 @@ def depth_band_scores(front: DataFrame, content: DataFrame, begin: str | None, e
         f"r{b}": percent_rank_over([*by, "deviceId"], f"b{b}") for b in range(1, n_bands + 1)
     })
     total = sum((F.col(f"r{b}") for b in range(2, n_bands + 1)), F.col("r1"))
-    return ranked.join(depth, [*by, "deviceId"]).select(
-        *by, "deviceId", "category", F.col("depth").cast("int"), F.col("bands").cast("int"),
-        F.round(total / F.col("bands"), 5).alias("score"),
-    )
+    scores = ranked.select(*by, "deviceId", "category", F.col("bands").cast("int"), F.round(total / F.col("bands"), 5).alias("score"))
+    if not with_depth:
+        return scores
+    depth = numbered.groupBy(*by, "deviceId").agg(F.max("pos").alias("depth"))
+    return scores.join(depth, [*by, "deviceId"]).select(*by, "deviceId", "category", "depth", "bands", "score")
 
 
-def composite_scores(profile: DataFrame, depth: DataFrame, excluded: Sequence[str] = AFFINITY_EXCLUDED_USERS,
+def composite_scores(ranks: DataFrame, depth: DataFrame, excluded: Sequence[str] = AFFINITY_EXCLUDED_USERS,
                      by: Sequence[str] = ()) -> DataFrame:
     """Mean, Product and RMS of a = (depth score + rank_ts) / 2 and b = rank_views."""
     by = list(by)
-    feats = profile.filter(~F.col("deviceid").isin(*excluded)).join(
+    feats = ranks.select(*by, "deviceid", "category", "cohort", "rank_ts", "rank_views").filter(~F.col("deviceid").isin(*excluded)).join(
         depth.select(*by, F.col("deviceId").alias("deviceid"), "category", "score"), [*by, "deviceid", "category"], "left"
     ).dropDuplicates()
     a = (F.col("score") + F.col("rank_ts")) / 2

@@ -88,27 +88,27 @@ def depth_band_scores(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF
 
 def composite_for(spark: SparkSession, root: str, as_of: str) -> DataFrame:
     begin, end = feature_window(as_of)
-    profile = profile_between(spark, root, begin, end)
-    depth = aff.depth_band_scores(read_table(spark, root, "front_events"), read_table(spark, root, "content"), begin, end)
-    return aff.composite_scores(profile, depth)
+    ratios = aff.engagement_ratios(aff.category_totals(read_table(spark, root, "daily_category"), begin, end))
+    depth = aff.depth_band_scores(
+        read_table(spark, root, "front_events"), read_table(spark, root, "content"), begin, end, with_depth=False
+    )
+    return aff.composite_scores(aff.affinity_ranks(ratios, read_table(spark, root, "users")), depth)
 
 
 def composite_for_windows(spark: SparkSession, root: str, labelled_as_ofs: Sequence[tuple[str, str]]) -> DataFrame:
     """Composite scores for several as_of dates in one plan, keyed by ``period`` (the label).
 
-    Each daily, relevancy and view row is tagged with the feature windows it falls in, and
+    Each daily and view row is tagged with the feature windows it falls in, and
     every aggregation, window and join carries ``period`` in its key.
     """
     windows = [(label, *feature_window(as_of)) for label, as_of in labelled_as_ofs]
     by = ("period",)
     daily = aff.tag_windows(read_table(spark, root, "daily_category"), "event_date", windows)
     ratios = aff.engagement_ratios(aff.category_totals(daily, None, None, by=by), by=by)
-    active = aff.days_active(daily, None, None, by=by)
-    colours = aff.modal_relevancy_colour(read_table(spark, root, "other_events"), None, None, windows=windows)
-    profile = aff.category_profile(ratios, read_table(spark, root, "users"), active, colours, by=by)
+    ranks = aff.affinity_ranks(ratios, read_table(spark, root, "users"), by=by)
     front = aff.tag_windows(read_table(spark, root, "front_events"), "event_date", windows)
-    depth = aff.depth_band_scores(front, read_table(spark, root, "content"), None, None, by=by)
-    return aff.composite_scores(profile, depth, by=by)
+    depth = aff.depth_band_scores(front, read_table(spark, root, "content"), None, None, by=by, with_depth=False)
+    return aff.composite_scores(ranks, depth, by=by)
 
 
 def composite_scores(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _RUN_DIRS: dict[str, str] = {}
 
@@ -75,3 +75,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A folder for ``name`` that no earlier call has used."""
     return work_dir(spark, f"{name}-{uuid.uuid4().hex[:8]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back, so that its plan runs once for several readers."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
