@@ -1,8 +1,8 @@
 """Near-duplicate vectors by product quantisation.
 
 Vectors go to the inverted list of their nearest coarse centroid, with a code for each subspace
-of what the centroid leaves. A vector is looked up in the lists nearest to it: table look-ups give
-its distance to each coded vector, and the cosine in double precision decides on what is near.
+of what the centroid leaves. A vector is looked up in every list that can hold one near enough: its
+distance to each coded vector sorts most out, and the cosine in double precision decides on the rest.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from dwellwise.llm.components import connected_components, stored
 
-BLOCK = 2000
+#: Vectors of a list, and vectors looked up there, that one group holds; and how many are looked up at once.
+BLOCK, AT_ONCE = 10_000, 1000
 
 
 class Quantizer(NamedTuple):
@@ -26,19 +27,26 @@ class Quantizer(NamedTuple):
     codebooks: np.ndarray  # subspace x code x its dimensions
 
 
-def _nearest(x: np.ndarray, centers: np.ndarray, n: int = 1) -> np.ndarray:
-    """The ``n`` nearest centres of each row, nearest first."""
+def _nearest(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """The nearest centre of each row."""
+    return ((centers**2).sum(axis=1) - 2 * (x @ centers.T)).argmin(axis=1)
+
+
+def _reachable(x: np.ndarray, home: np.ndarray, centers: np.ndarray, radius: float) -> np.ndarray:
+    """Row x centre: whether a point within ``radius`` of the row can have that centre as its nearest.
+
+    Such a point lies beyond the plane halfway between the centre and the row's own, so the row is
+    no farther than ``radius`` from that plane.
+    """
     d = (centers**2).sum(axis=1) - 2 * (x @ centers.T)
-    if n == 1:
-        return d.argmin(axis=1)[:, None]
-    some = np.argpartition(d, min(n, d.shape[1]) - 1, axis=1)[:, :n]
-    return np.take_along_axis(some, np.take_along_axis(d, some, 1).argsort(axis=1), 1)
+    apart = np.linalg.norm(centers[:, None] - centers, axis=2)
+    return d - d[np.arange(len(x)), home][:, None] <= 2 * radius * apart[home] + 1e-6
 
 
 def _kmeans(x: np.ndarray, k: int, rng: np.random.Generator, turns: int = 8) -> np.ndarray:
     centers = x[rng.choice(len(x), min(k, len(x)), replace=False)].copy()
     for _ in range(turns):
-        near = _nearest(x, centers)[:, 0]
+        near = _nearest(x, centers)
         size = np.bincount(near, minlength=len(centers))
         sums = np.stack([np.bincount(near, column, len(centers)) for column in x.T], axis=1)
         centers[size > 0] = sums[size > 0] / size[size > 0, None]
@@ -51,11 +59,15 @@ def fit_quantizer(sample: np.ndarray, lists: int, subspaces: int = 16, codes: in
     width = -(-sample.shape[1] // subspaces)
     sample = np.pad(sample, ((0, 0), (0, width * subspaces - sample.shape[1])))
     centroids = _kmeans(sample, lists, rng)
-    rest = sample - centroids[_nearest(sample, centroids)[:, 0]]
+    rest = sample - centroids[_nearest(sample, centroids)]
     books = [_kmeans(rest[:, i * width : (i + 1) * width], codes, rng) for i in range(subspaces)]
     return Quantizer(centroids, np.stack(books))
 
 
+def _decode(quantizer: Quantizer, codes: np.ndarray) -> np.ndarray:
+    return np.concatenate([book[codes[:, i]] for i, book in enumerate(quantizer.codebooks)], axis=1)
+
+
 def _unit(column: pa.Array) -> np.ndarray:
     flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
     return flat / np.linalg.norm(flat, axis=1, keepdims=True)
@@ -75,45 +87,42 @@ def _compare(quantizer: Quantizer, threshold: float):
     """Look up a block of vectors in a block of one inverted list."""
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        asks = group["asks"].to_numpy()
+        asks, found = group["asks"].to_numpy(), [pd.DataFrame({"id": [], "n": [], "root": []})]
         q, x = group[asks], group[~asks]
         if not len(q) or not len(x):
-            return pd.DataFrame({"id": [], "n": [], "root": []})
-        vectors = [np.stack(g["unit"].to_numpy()) for g in (q, x)]
-        codes = np.frombuffer(b"".join(x["codes"]), np.uint8).reshape(len(x), -1)
-        subspaces, _, width = quantizer.codebooks.shape
-        home = np.pad(vectors[0], ((0, 0), (0, subspaces * width - vectors[0].shape[1]))) - quantizer.centroids[int(group["list"].iloc[0])]
-        far = np.zeros((len(q), len(x)), np.float32)
-        for i, book in enumerate(quantizer.codebooks):
-            part = home[:, i * width : (i + 1) * width]
-            table = ((part[:, None] - book) ** 2).sum(axis=2).astype(np.float32)
-            far += table[:, codes[:, i]]
+            return found[0]
+        vectors, ids, copies = ([f(g) for g in (q, x)] for f in (lambda g: np.stack(g["unit"].to_numpy()), lambda g: g["id"].to_numpy(), lambda g: g["copies"].to_numpy()))
+        codes, centroid = np.frombuffer(b"".join(x["codes"]), np.uint8).reshape(len(x), -1), quantizer.centroids[int(group["list"].iloc[0])]
+        coded = (centroid + _decode(quantizer, codes))[:, : vectors[1].shape[1]].astype(np.float32)
         # A code is off by its stored error at most, so no link is lost to coding.
-        near = far <= (np.sqrt(2 - 2 * threshold) + x["error"].to_numpy() + 1e-3).astype(np.float32) ** 2
-        rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-        ids = [g["id"].to_numpy()[i] for g, i in ((q, rows), (x, columns))]
-        copies = [g["copies"].to_numpy()[i] for g, i in ((q, rows), (x, columns))]
-        link = near[np.ix_(rows, columns)] & (vectors[0][rows] @ vectors[1][columns].T >= threshold) & (ids[0][:, None] != ids[1])
-        counts, back = link @ copies[1], np.zeros(len(columns), np.int64)
-        # The listed vector looks up the asking one's list as well and counts the link there; if not, here.
-        homes, probes = q["home"].to_numpy()[rows], np.stack(x["probes"].to_numpy()[columns]) if len(columns) else np.zeros((0, 1))
-        for home_list in np.unique(homes):
-            unseen = ~(probes == home_list).any(axis=1)
-            back[unseen] += copies[0][homes == home_list] @ link[np.ix_(homes == home_list, unseen)]
-        roots = _labels(link, *ids)
-        out = pd.DataFrame({"id": np.concatenate(ids), "n": np.concatenate([counts, back]), "root": np.concatenate(roots)})
-        return out[np.concatenate([link.any(axis=1), link.any(axis=0)])]
+        most = (np.sqrt(2 - 2 * threshold) + x["error"].to_numpy() + 1e-3) ** 2
+        least = ((1 + (coded.astype(np.float64) ** 2).sum(axis=1) - most) / 2).astype(np.float32)
+        guest = (q["home"] != q["list"]).to_numpy()
+        for at in range(0, len(q), AT_ONCE):
+            part = slice(at, at + AT_ONCE)
+            near = vectors[0][part].astype(np.float32) @ coded.T >= least
+            rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+            own = ids[0][part][rows], ids[1][columns]
+            link = near[np.ix_(rows, columns)] & (vectors[0][part][rows] @ vectors[1][columns].T >= threshold) & (own[0][:, None] != own[1])
+            # Vectors of one list look each other up; of two lists, only one looks up the other and counts for both.
+            counts = link @ copies[1][columns], (copies[0][part] * guest[part])[rows] @ link
+            linked = np.concatenate([link.any(axis=1), link.any(axis=0)])
+            if linked.any():
+                found.append(pd.DataFrame({"id": np.concatenate(own), "n": np.concatenate(counts), "root": np.concatenate(_labels(link, *own))})[linked])
+        return pd.concat(found[1:] or found)
 
     return compare
 
 
-def link_vectors(vectors: DataFrame, threshold: float = 0.9, sample: int = 20_000, probes: int = 8) -> DataFrame:
+def link_vectors(vectors: DataFrame, threshold: float = 0.9, sample: int = 20_000) -> DataFrame:
     """vec_id, n_links, component_id and kept for each row of ``vectors`` (vec_id, embedding).
 
     Vectors with a cosine of ``threshold`` or more are linked; n_links counts a vector's partners,
     component_id is the smallest id it reaches. Null and zero vectors and those with null or
     non-finite parts link with nothing. Equal vectors are compared once. The quantiser is fitted on
-    ``sample`` vectors at most, drawn by hash; all vectors are listed and looked up.
+    ``sample`` vectors at most, drawn by hash; all vectors are listed and looked up, and no link is
+    missed. Vectors without clusters can have partners in any list: that takes time by the square of
+    their number, so lists are few and large, to send each vector to few of them.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
@@ -123,7 +132,8 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, sample: int = 20_00
     if not total:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     drawn = groups.orderBy(F.xxhash64("id")).limit(sample).select("embedding").toArrow()
-    quantizer = fit_quantizer(_unit(drawn.column(0).combine_chunks()), lists=int(min(4096, max(1, total**0.5))))
+    quantizer = fit_quantizer(_unit(drawn.column(0).combine_chunks()), lists=int(min(4096, max(1, total**0.5 / 16))))
+    names = np.arange(len(quantizer.centroids))
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subspaces, _, width = quantizer.codebooks.shape
@@ -132,12 +142,14 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, sample: int = 20_00
                 continue
             unit = _unit(batch.column("embedding"))
             wide = np.pad(unit, ((0, 0), (0, subspaces * width - unit.shape[1])))
-            near = _nearest(wide, quantizer.centroids, probes)
-            rest = wide - quantizer.centroids[near[:, 0]]
-            codes = np.stack([_nearest(rest[:, i * width : (i + 1) * width], book)[:, 0] for i, book in enumerate(quantizer.codebooks)], axis=1)
-            back = np.concatenate([book[codes[:, i]] for i, book in enumerate(quantizer.codebooks)], axis=1)
+            home = _nearest(wide, quantizer.centroids)
+            rest = wide - quantizer.centroids[home]
+            codes = np.stack([_nearest(rest[:, i * width : (i + 1) * width], book) for i, book in enumerate(quantizer.codebooks)], axis=1)
+            # Of two lists, one is looked up from the other: the later one if their numbers add up to an odd one.
+            turn = (names > home[:, None]) == ((names + home[:, None]) % 2 == 1)
+            looks = _reachable(wide, home, quantizer.centroids, np.sqrt(2 - 2 * threshold)) & turn | (names == home[:, None])
             arrays = [batch.column("id"), batch.column("copies"), pa.array(list(unit), pa.list_(pa.float64())), pa.array([c.tobytes() for c in codes.astype(np.uint8)], pa.binary())]
-            arrays += [pa.array(np.linalg.norm(rest - back, axis=1)), pa.array(near[:, 0].astype(np.int64)), pa.array(list(near.astype(np.int64)), pa.list_(pa.int64()))]
+            arrays += [pa.array(np.linalg.norm(rest - _decode(quantizer, codes), axis=1)), pa.array(home), pa.array([names[x] for x in looks], pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(arrays, ["id", "copies", "unit", "codes", "error", "home", "probes"])
 
     coded = stored(groups.mapInArrow(code, "id long, copies long, unit array<double>, codes binary, error double, home long, probes array<long>"), "codes")
@@ -146,7 +158,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, sample: int = 20_00
     blocks = lambda df, name: df.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias(name))
     sizes = blocks(coded.withColumn("list", F.col("home")), "held").join(blocks(asking, "asked"), "list")
     cut = lambda own, other: [F.pmod(F.xxhash64("id"), F.col(own)).alias(own), F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other)]
-    columns = ["id", "copies", "unit", "codes", "error", "home", "probes", "list"]
+    columns = ["id", "copies", "unit", "codes", "error", "home", "list"]
     held = coded.withColumn("list", F.col("home")).join(sizes, "list").select(*columns, *cut("held", "asked"), F.lit(False).alias("asks"))
     asked = asking.join(sizes, "list").select(*columns, *cut("asked", "held"), F.lit(True).alias("asks"))
     found = stored(held.unionByName(asked).groupBy("list", "held", "asked").applyInPandas(_compare(quantizer, threshold), "id long, n long, root long"), "links")

@@ -138,6 +138,17 @@ def test_vectors(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got)
 
 
+def test_vectors_of_a_large_group(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(6000, 16))
+    x[::3] = x[0] + rng.normal(size=(2000, 16)) * 0.2 * np.linalg.norm(x[0]) / 4
+    frame = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    want = (x @ x.T >= 0.9).sum(axis=1) - 1
+    got = np.array([r.n_links for r in vector_dedup.link_vectors(frame).orderBy("vec_id").collect()])
+    assert got.sum() == want.sum() and (got == want).all()
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert packing.pack_documents(none, path("byte_bpe_50k.json")).count() == 0
