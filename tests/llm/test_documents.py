@@ -137,6 +137,30 @@ def test_notices(spark):
     assert got == {(0, "mit"): 2, (1, "mit-grant"): 500, (2, "all-rights-reserved"): 0}
 
 
+def test_notices_as_files_have_them(spark):
+    apache = """#!/bin/sh
+# Copyright 2020 Someone
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+"""
+    gpl = """/*
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ */"""
+    whole = {name: "word " * 700 + text + " word" * 700 for name, text in license_scan.NOTICES.items() if name.endswith("-text")}
+    rows = [apache, gpl, "© 2020 Someone, all rights reserved", "Licensed under the “Apache License”, Version 2.0 and more", *whole.values()]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {(r.doc_id, r.notice): r.first_word for r in license_scan.find_notices(docs).collect()}
+    assert got[0, "apache-2.0"] == got[0, "apache-2.0-header"] == 7
+    assert got[1, "gpl-grant"] == 2 and got[2, "all-rights-reserved"] == 3 and (3, "apache-2.0") in got
+    assert len(whole) == 9 and all(got[i, name] == 700 for i, name in enumerate(whole, 4))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert jaccard_join.similar_documents(none).count() == 0
