@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from dwellwise.llm.blocks import planes, unplanes
-from dwellwise.llm.words import mix, ngrams, read_texts, run_hashes, slices, word_hashes
+from dwellwise.llm.words import ngrams, read_texts, run_hashes, slices, word_hashes
 
 _ANCHOR = 5
-_FIELDS = (("key", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("offset", "<u2"), ("count", "<u2"))
+_FIELDS = (("doc", "<i8"), ("start", "<i4"), ("count", "<u2"))
 _FACTOR = "doc_id long, start int, length int, from_doc long, from_start int"
 NULL_ID = -(2**63)
 
@@ -85,26 +85,25 @@ def find_factors(docs: DataFrame, length: int = 20, blocks: int | None = None) -
             runs = np.full(len(hashes), np.iinfo(np.uint64).max, np.uint64)
             at = np.arange(len(hashes) - _ANCHOR + 1)
             runs[at] = run_hashes(hashes, at, at + _ANCHOR)
-            offset = np.lib.stride_tricks.sliding_window_view(runs, length - _ANCHOR + 1)[starts].argmin(axis=1)
-            anchor = starts + offset
+            anchor = starts + np.lib.stride_tricks.sliding_window_view(runs, length - _ANCHOR + 1)[starts].argmin(axis=1)
             cut = np.ones(len(starts), bool)
             cut[1:] = (anchor[1:] != anchor[:-1]) | (starts[1:] != starts[:-1] + 1)
             head = np.flatnonzero(cut)
-            record = {"key": runs[anchor[head]], "doc": doc[head], "start": start[head], "offset": offset[head], "count": np.diff(np.append(head, len(starts)))}
-            block = (record["key"] % np.uint64(blocks)).astype(np.int16 if blocks < 1 << 15 else np.int64)
+            record = {"doc": doc[head], "start": start[head], "count": np.diff(np.append(head, len(starts)))}
+            block = (runs[anchor[head]] % np.uint64(blocks)).astype(np.int16 if blocks < 1 << 15 else np.int64)
             order, owner = np.argsort(block, kind="stable"), np.cumsum(cut) - 1
-            short = (ids >> np.uint64(32)).astype("<u4")[np.argsort(block[owner], kind="stable")]
+            dealt = ids.astype("<u8")[np.argsort(block[owner], kind="stable")]
             edges = np.searchsorted(block[order], np.arange(blocks + 1))
             counted = np.concatenate([[0], np.cumsum(record["count"][order])])
             fields = [record[name].astype(dtype)[order] for name, dtype in _FIELDS]
             full = np.flatnonzero(np.diff(edges))
-            rows = [b"".join(planes(f[a:b]) for f in fields) + short[counted[a] : counted[b]].tobytes() for a, b in zip(edges[full].tolist(), edges[full + 1].tolist(), strict=True)]
+            rows = [b"".join(planes(f[a:b]) for f in fields) + dealt[counted[a] : counted[b]].tobytes() for a, b in zip(edges[full].tolist(), edges[full + 1].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), pa.array(np.diff(edges)[full].astype(np.int64)), pa.array(rows, pa.binary())], ["block", "n", "data"])
             if known:
                 yield pa.RecordBatch.from_arrays([pa.array([int(ids[0] % np.uint64(blocks)) if len(ids) else 0], pa.int32()), pa.array([-1]), pa.array([known], pa.binary())], ["block", "n", "data"])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, shorts = [], []
+        parts, windows = [], []
         for row in (r for b in batches for r in zip(b.column("n").to_pylist(), b.column("data").to_pylist(), strict=True)):
             n, raw = row
             if n < 0:
@@ -116,22 +115,22 @@ def find_factors(docs: DataFrame, length: int = 20, blocks: int | None = None) -
                 fields.append(unplanes(raw, at, n, dtype))
                 at += n * np.dtype(dtype).itemsize
             parts.append(fields)
-            shorts.append(np.frombuffer(raw, "<u4", offset=at))
+            windows.append(np.frombuffer(raw, "<u8", (len(raw) - at) // 8, at))
         if not parts:
             return
-        key, doc, start, offset, count = (np.concatenate(c) for c in zip(*parts, strict=True))
+        doc, start, count = (np.concatenate(c) for c in zip(*parts, strict=True))
+        ids = np.concatenate(windows)
         parts.clear()
-        alone = np.sort(key)
-        shared = np.unique(alone[1:][alone[1:] == alone[:-1]])
+        windows.clear()
+        ordered = np.sort(ids)
+        shared = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+        del ordered
         if not len(shared):
             return
-        keep = shared[np.minimum(np.searchsorted(shared, key), len(shared) - 1)] == key
-        short = np.concatenate(shorts)[np.repeat(keep, count)]
-        key, doc, start, offset, count = key[keep], doc[keep], start[keep], offset[keep], count[keep].astype(np.int64)
-        owner = np.repeat(np.arange(len(key)), count)
-        step = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-        ids = mix(key[owner] ^ mix(short.astype(np.uint64) << np.uint64(16) | (offset[owner] - step).astype(np.uint64)))
-        docs_, starts_ = doc[owner], start[owner] + step
+        some = np.flatnonzero(shared[np.minimum(np.searchsorted(shared, ids), len(shared) - 1)] == ids)
+        ends = np.cumsum(count.astype(np.int64))
+        owner = np.searchsorted(ends, some, "right")
+        ids, docs_, starts_ = ids[some], doc[owner], start[owner] + (some - ends[owner] + count[owner]).astype(np.int32)
         later, first = _repeats(ids, docs_, starts_)
         if len(later):
             yield _factors(docs_, starts_, later, first, length)

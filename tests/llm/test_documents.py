@@ -3,9 +3,11 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from dwellwise.llm import jaccard_join, license_scan, quality_rules, source_mix, substring_dedup
+from dwellwise.llm.words import ngrams, read_texts, word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, factors int, row int"
 
@@ -93,6 +95,19 @@ def test_factors_point_to_equal_words(docs, texts):
         assert (f.from_doc, f.from_start) < (f.doc_id, f.start)
 
 
+def test_a_common_phrase_makes_no_repeats(spark):
+    """Made-up words around one phrase, whose hash is so small that all windows with it are compared."""
+    rng = random.Random(7)
+    fresh = lambda n: [f"{rng.getrandbits(40):x}" for _ in range(n)]
+    pool = fresh(100_000)
+    t = read_texts(pa.array([" ".join(pool)]))
+    at, values = ngrams(t, word_hashes(t), 5)
+    phrase = pool[at[values.argmin()] :][:5]
+    rows = [(i, " ".join(fresh(15) + phrase + fresh(15))) for i in range(60_000)]
+    docs = spark.createDataFrame(pa.table({"doc_id": [i for i, _ in rows], "text": [x for _, x in rows]}))
+    assert substring_dedup.find_factors(docs).collect() == []
+
+
 def test_quality_counts(spark):
     rows = ["a b\na b\n\nc # d", "x y z w v u t s " * 6, "é|é\n \n|", "", None, "one line\none line\none line"]
     docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(rows)], "doc_id long, text string, lang string")
