@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellwise.llm.components import stored
@@ -93,8 +93,8 @@ def _class_counts(t: Texts) -> np.ndarray:
     return np.bincount(owner * CLASSES + _CLASS[t.data], minlength=texts * CLASSES).reshape(texts, CLASSES)
 
 
-def corpus_references(docs: DataFrame, common_words: int = 100, languages: int = 16) -> References:
-    """Histograms of the ``languages`` with the most words in column ``lang``, over all documents.
+def corpus_references(docs: DataFrame, common_words: int = 100, least_words: int = 1000) -> References:
+    """Histograms of every language in column ``lang`` with ``least_words`` words or more, over all documents.
 
     Workers add up each piece of the corpus and send its character classes and common words only;
     Spark sums them. What reaches the caller is bounded by languages x common words.
@@ -115,24 +115,29 @@ def corpus_references(docs: DataFrame, common_words: int = 100, languages: int =
 
     sums = docs.select("text", "lang").mapInArrow(count, "lang string, kind int, key long, n long").groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
     sums = stored(sums, "sums")
-    sizes = sums.filter("kind = 1 and n > 0").orderBy(F.desc("n"), "lang").limit(languages).collect()
+    sizes = sums.filter((F.col("kind") == 1) & (F.col("n") >= least_words)).orderBy(F.desc("n"), "lang").collect()
     names = [r.lang for r in sizes]
-    chars, tops = np.zeros((len(names), CLASSES)), []
-    for r in sums.filter((F.col("kind") == 0) & F.col("lang").isin(names)).collect():
-        chars[names.index(r.lang), r.key] = r.n
-    for r in sizes:
-        tops.append({x.key: x.n / r.n for x in sums.filter((F.col("kind") == 2) & (F.col("lang") == r.lang)).orderBy(F.desc("n"), "key").limit(common_words).collect()})
+    place, chars, tops = {name: i for i, name in enumerate(names)}, np.zeros((len(names), CLASSES)), [{} for _ in names]
+    enough = sums.join(sums.filter((F.col("kind") == 1) & (F.col("n") >= least_words)).select("lang"), "lang", "left_semi")
+    for r in enough.filter("kind = 0").collect():
+        chars[place[r.lang], r.key] = r.n
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "key"))
+    for r in enough.filter("kind = 2").withColumn("rank", rank).filter(F.col("rank") <= common_words).collect():
+        tops[place[r.lang]][r.key] = r.n / sizes[place[r.lang]].n
     words = np.unique(np.array([k for top in tops for k in top], np.int64).view(np.uint64))
     shares = np.array([[top.get(int(k), 0.0) for k in words.view(np.int64)] for top in tops]).reshape(len(names), len(words))
     return References(names, chars / np.maximum(chars.sum(axis=1, keepdims=True), 1), words, np.column_stack([shares, 1 - shares.sum(axis=1)]))
 
 
-def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
-    """Jensen-Shannon distance of each row of ``p`` to the histogram ``q``, with logarithms to base 2."""
-    middle = (p + q) / 2
-    with np.errstate(divide="ignore", invalid="ignore"):
-        terms = np.where(p > 0, p * np.log2(p / middle), 0) + np.where(q > 0, q * np.log2(q / middle), 0)
-    return np.sqrt(np.maximum(terms.sum(axis=1) / 2, 0))
+def distances(text: np.ndarray, column: np.ndarray, share: np.ndarray, q: np.ndarray, texts: int) -> np.ndarray:
+    """Jensen-Shannon distance, with logarithms to base 2, of each text's histogram to the histogram ``q``.
+
+    The texts' histograms are given by their entries above zero; ``q`` counts in full where a text has none.
+    """
+    other = q[column]
+    middle = (share + other) / 2
+    terms = share * np.log2(share / middle) + other * np.log2(np.where(other > 0, other, middle) / middle) - other
+    return np.sqrt(np.maximum((np.bincount(text, terms, texts) + q.sum()) / 2, 0))
 
 
 class Limits(NamedTuple):
@@ -148,7 +153,7 @@ class Limits(NamedTuple):
     words: int = 80
 
 
-def assess(column: pa.Array, references: References, limits: Limits = Limits()) -> dict[str, np.ndarray]:
+def assess(column: pa.Array, lang: pa.Array, references: References, limits: Limits = Limits()) -> dict[str, np.ndarray]:
     """Counts, distances and verdict for each text."""
     t = read_texts(column)
     hashes, texts = word_hashes(t), len(column)
@@ -157,32 +162,39 @@ def assess(column: pa.Array, references: References, limits: Limits = Limits())
     place = np.searchsorted(references.words, hashes)
     if known:
         place[references.words[np.minimum(place, known - 1)] != hashes] = known
-    words = np.bincount(t.doc * bins + place, minlength=texts * bins).reshape(texts, bins)
+    words, often = np.unique(t.doc * bins + place, return_counts=True)
+    classes = _class_counts(t)
+    text, kind = np.nonzero(classes)
 
-    def nearest(rows: np.ndarray, histograms: np.ndarray) -> np.ndarray:
-        share = rows / np.maximum(rows.sum(axis=1, keepdims=True), 1)
-        return np.min([distance(share, h) for h in histograms], axis=0) if len(histograms) else np.zeros(texts)
+    def nearest(text: np.ndarray, column: np.ndarray, many: np.ndarray, histograms: np.ndarray) -> np.ndarray:
+        share, least = many / np.bincount(text, many, texts)[text], np.full(texts, np.inf if len(histograms) else 0.0)
+        for h in histograms:
+            least = np.minimum(least, distances(text, column, share, h, texts))
+        return least
 
-    by_char, by_word, n = nearest(_class_counts(t), references.chars), nearest(words, references.shares), counts["n_words"]
+    by_char, by_word, n = nearest(text, kind, classes[text, kind], references.chars), nearest(words // bins, words % bins, often, references.shares), counts["n_words"]
     failed = (n < 20) | (100 * counts["n_repeat_words"] > 30 * n)
     odd = (by_char > limits.char_distance) & (np.diff(t.offsets) >= limits.chars) | (by_word > limits.word_distance) & (n >= limits.words)
+    names = set(references.languages)
+    odd &= np.array([(x or "") in names for x in lang.to_pylist()], bool)
     return counts | {"char_distance": by_char, "word_distance": by_word, "base_failed": failed, "kept": ~failed & ~odd}
 
 
 def assess_documents(docs: DataFrame, references: References, limits: Limits = Limits()) -> DataFrame:
-    """Counts, distances and verdict for each row of ``docs`` (doc_id, text); null texts count as empty.
+    """Counts, distances and verdict for each row of ``docs`` (doc_id, text, lang); null texts count as empty.
 
     base_failed: fewer than 20 words, or over 30 in 100 words inside repeated 8-word windows. kept is
     false for those, and for texts long enough to tell whose character classes or common words lie too
-    far from every language.
+    far from every language. Where a text's own language has too little text to compare with, the first
+    two rules decide alone.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            said = assess(batch.column("text"), references, limits)
+            said = assess(batch.column("text"), batch.column("lang"), references, limits)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c.astype(np.int64) if c.dtype.kind == "i" else c) for c in said.values())], ["doc_id", *said])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, f"doc_id long, {_COUNTS}, char_distance double, word_distance double, base_failed boolean, kept boolean")
+    return docs.select(F.col("doc_id").cast("long"), "text", "lang").mapInArrow(run, f"doc_id long, {_COUNTS}, char_distance double, word_distance double, base_failed boolean, kept boolean")
 
 
 def keep_ordinary(docs: DataFrame, references: References, limits: Limits = Limits()) -> DataFrame:
@@ -190,6 +202,6 @@ def keep_ordinary(docs: DataFrame, references: References, limits: Limits = Limi
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield batch.filter(pa.array(assess(batch.column("text"), references, limits)["kept"]))
+            yield batch.filter(pa.array(assess(batch.column("text"), batch.column("lang"), references, limits)["kept"]))
 
     return docs.mapInArrow(run, docs.schema)

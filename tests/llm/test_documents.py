@@ -123,6 +123,21 @@ def test_quality_counts(spark):
         assert r.base_failed == (want[0] < 20 or 100 * want[4] > 30 * want[0])
 
 
+def test_every_language_is_ordinary(spark):
+    """Made-up words: 17 languages in Latin letters with much text, one in Greek with less, one with a single text."""
+    rng = random.Random(8)
+    rows = []
+    for name, letters, texts in [*((f"l{i}", "abcdefghijklmnop", 12) for i in range(17)), ("el", "αβγδεζηθικλμνξοπ", 10), ("ru", "абвгдежзиклмнопр", 1)]:
+        own = ["".join(rng.choices(letters, k=5)) for _ in range(60)]
+        rows += [(" ".join(rng.choices(own, k=150)), name) for _ in range(texts)]
+    rows.append(("#$% &*| <<>> ##1 $$2 " * 3 + " ".join("".join(rng.choices("#$%&*|<>", k=5)) for _ in range(150)), "l1"))
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
+    references = quality_rules.corpus_references(docs)
+    assert set(references.languages) == {*(f"l{i}" for i in range(17)), "el"}
+    got = [r.kept for r in quality_rules.assess_documents(docs, references).orderBy("doc_id").collect()]
+    assert got == [True] * (len(rows) - 1) + [False]
+
+
 def test_mix_meets_targets(spark, docs):
     rows = [(i, f"s{i % 4}" if i % 11 else None, 20 + i * 7 % 300) for i in range(2000)]
     sizes = spark.createDataFrame(rows, "doc_id long, source string, size long")
