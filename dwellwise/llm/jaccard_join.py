@@ -5,9 +5,10 @@ subset large enough are linked at once. A large set goes into inverted lists, th
 shingles only: two similar sets must share one of them. Which sets count as small follows from
 what both ways would cost for the sizes at hand.
 
-Long lists come from groups of copies or from passages that many documents quote. Their members
-are compared with one of them first; then only members of different groups with each other, by
-bitmaps whose differences never exceed those of the sets. What remains is checked exactly.
+Long lists come from groups of copies or from passages that many documents quote. One document stands
+for all with the same set. Members are compared with one of them first; then only members of different
+groups with each other, in pairs of blocks of bounded size, by bitmaps whose differences never exceed
+those of the sets. What remains is checked exactly.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ _FREQUENT, _MOST_FREQUENT = 16, 1 << 20
 _LARGEST_SMALL, _SIZE = 16, np.uint64(1 << 62)
 _SUBSET = np.uint64(1 << 63)
 _SHORT_LIST, _BITS = 16, 2048
+#: Members of a long list in one block, about.
+BLOCK = 2000
 #: Cost of a set in one inverted list against that of one subset: it is read, compared and checked there.
 _LIST_COST = 8
 
@@ -160,12 +163,15 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each text's set size, and a bitmap: a bit is set if an odd number of its shingles fall on it."""
+    """Add each text's set size, a hash of the set, and a bitmap: a bit is set if an odd number of its shingles fall on it."""
     for batch in slices(batches):
         values, doc, size = _sets(batch.column("text"))
         hits = np.bincount(doc * _BITS + (mix(values) % np.uint64(_BITS)).astype(np.int64), minlength=batch.num_rows * _BITS)
         bits = np.packbits((hits & 1).astype(np.uint8).reshape(-1, _BITS), axis=1)
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(size), pa.array([b.tobytes() for b in bits], pa.binary())], ["doc_id", "text", "size", "bits"])
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values + np.uint64(1 << 60)), dtype=np.uint64)])
+        ends = np.cumsum(size)
+        same = mix(total[ends] - total[ends - size]).view(np.int64)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(size), pa.array(same), pa.array([b.tobytes() for b in bits], pa.binary())], ["doc_id", "text", "size", "same", "bits"])
 
 
 def _can_link(bits_a: np.ndarray, bits_b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
@@ -197,12 +203,23 @@ def _check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.select(["a", "b"]).filter(pa.array((common > 0) & (100 * common >= PERCENT * (sizes - common))))
 
 
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Cut the members b of each list a into blocks: every two blocks, and each with itself, make a group (a, low, high)."""
+    sizes = members.groupBy("a").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    own = members.join(sizes, "a").withColumn("own", F.pmod(F.xxhash64("b"), "blocks"))
+    met = own.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return met.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("other", "blocks")
+
+
 def _across(group: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of a long list's members that belong to different groups so far and could be linked."""
+    """Pairs from two blocks of a long list whose members belong to different groups so far and could be linked."""
+    group = group.sort_values("own")
     bits, size, part, doc = _words64(group["bits"]), group["size"].to_numpy(), group["component"].to_numpy(), group["b"].to_numpy()
+    one, low = group["low"].iloc[0] == group["high"].iloc[0], int((group["own"] == group["low"]).sum())
     a, b = [], []
-    for i in range(len(group) - 1):
-        other = i + 1 + np.flatnonzero((part[i + 1 :] != part[i]) & _similar_size(size[i + 1 :], size[i]))
+    for i in range(low):
+        start = i + 1 if one else low
+        other = start + np.flatnonzero((part[start:] != part[i]) & _similar_size(size[start:], size[i]))
         other = other[_can_link(bits[other], bits[i], size[other], size[i])]
         a.append(np.minimum(doc[other], doc[i]))
         b.append(np.maximum(doc[other], doc[i]))
@@ -245,7 +262,7 @@ def similar_documents(docs: DataFrame, blocks: int | None = None) -> DataFrame:
 
     found = stored(_posted(known, frequent, _boundary(sizes), blocks).repartitionById(blocks, "block").mapInArrow(_scan, "kind int, a long, b long").distinct(), "found")
     wanted = found.select(F.explode(F.when(F.col("kind") == 1, F.array("a", "b")).otherwise(F.array("b"))).alias("doc_id")).distinct()
-    texts = stored(known.join(wanted, "doc_id", "left_semi").mapInArrow(_with_bits, "doc_id long, text string, size long, bits binary"), "texts")
+    texts = stored(known.join(wanted, "doc_id", "left_semi").mapInArrow(_with_bits, "doc_id long, text string, size long, same long, bits binary"), "texts")
 
     def side(name: str, *columns: str) -> DataFrame:
         return texts.select(F.col("doc_id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
@@ -255,13 +272,16 @@ def similar_documents(docs: DataFrame, blocks: int | None = None) -> DataFrame:
 
     pairs = found.filter("kind = 1").select("a", "b")
     sifted = pairs.join(side("a", "bits", "size"), "a").join(side("b", "bits", "size"), "b").mapInArrow(_sift, "a long, b long")
-    links = stored(checked(sifted).unionByName(found.filter("kind = 2").select("a", "b")), "links")
+    # Equal sets are in the same lists, so the first document with a set can stand for the others there.
+    firsts = texts.groupBy("same", "size").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).filter("n > 1")
+    copies = stored(texts.select("same", "size", F.col("doc_id").alias("b")).join(firsts, ["same", "size"]).filter("a <> b").select("a", "b"), "copies")
+    links = stored(checked(sifted).unionByName(found.filter("kind = 2").select("a", "b")).unionByName(copies), "links")
     parts = stored(connected_components(links), "parts")
 
-    members = found.filter("kind = 0").select("a", "b").join(parts.withColumnRenamed("node", "b"), "b", "left").withColumn("component", F.coalesce("component", "b"))
+    members = found.filter("kind = 0").select("a", "b").join(copies.select("b"), "b", "left_anti").join(parts.withColumnRenamed("node", "b"), "b", "left").withColumn("component", F.coalesce("component", "b"))
     split = members.groupBy("a").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("a")
-    open_lists = members.join(split, "a").join(side("b", "bits", "size"), "b").select("a", "b", "component", F.col("bits_b").alias("bits"), F.col("size_b").alias("size"))
-    more = stored(checked(open_lists.groupBy("a").applyInPandas(_across, "a long, b long").distinct()), "links")
+    open_lists = _in_blocks(members.join(split, "a")).join(side("b", "bits", "size"), "b").select("a", "b", "component", "own", "low", "high", F.col("bits_b").alias("bits"), F.col("size_b").alias("size"))
+    more = stored(checked(open_lists.groupBy("a", "low", "high").applyInPandas(_across, "a long, b long").distinct()), "links")
     if not more.isEmpty():
         parts = connected_components(links.unionByName(more))
 

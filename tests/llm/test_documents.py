@@ -73,6 +73,23 @@ def test_long_lists_lose_no_link(spark):
     test_near_duplicates(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), rows)
 
 
+def test_long_lists_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 10)
+    members = spark.range(200).selectExpr("id % 2 as a", "id as b")
+    groups = {}
+    for r in jaccard_join._in_blocks(members).collect():
+        groups.setdefault((r.a, r.low, r.high), []).append((r.own, r.b))
+    assert len(groups) == 2 * 55 and max(map(len, groups.values())) < 50
+    met = Counter((x, y) for (_, low, high), g in groups.items() for i, x in g for j, y in g if (i, j) == (low, high) and (low < high or x < y))
+    assert len(met) == 2 * 100 * 99 // 2 and set(met.values()) == {1}
+    rng = random.Random(9)
+    passage, rows = words(rng, 40), []
+    for i in range(40):
+        own = passage + words(rng, 12 if i % 2 else 30)
+        rows += [" ".join(own)] * (30 if i == 3 else 1) + [" ".join([*own[:-1], "end"])]
+    test_near_duplicates(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), rows)
+
+
 def test_repeated_passages(docs, texts):
     seen, want = set(), {}
     for i, text in enumerate(texts):
