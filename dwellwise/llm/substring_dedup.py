@@ -1,8 +1,7 @@
 """Remove passages that an earlier document, or the same one earlier on, already has.
 
-Every text is parsed against all text before it into factors: runs of words copied from one place
-there (relative Lempel-Ziv). A factor counts from ``length`` words on, and so does a passage that
-crosses a boundary between factors, since each window of ``length`` words is looked up itself.
+Every window of ``length`` words is looked up by its hash in all text before it. Neighbouring windows
+found in one place there make a factor: a run of words copied from it.
 
 The text before is far too large for one index. It is cut into blocks by content: each window
 belongs to the smallest hash among its five-word runs, its anchor. Equal windows have equal anchors,
