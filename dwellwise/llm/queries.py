@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellwise.llm import jaccard_join, language_model, license_scan, packing, quality_rules, source_mix, substring_dedup, token_files, toxicity, vector_dedup
+from dwellwise.llm import jaccard_join, language_model, license_scan, packing, quality_classifier, quality_rules, source_audit, source_mix, substring_dedup, token_files, toxicity, vector_dedup
 from dwellwise.llm.components import stored
 from dwellwise.session import fresh_dir
 
@@ -89,3 +89,15 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in every document: which, where, and how much of each."""
     return license_scan.find_notices(_table(spark, root, "documents"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from the labels outside the held-out fifth."""
+    docs = _table(spark, root, "documents")
+    model = quality_classifier.fit_quality(docs, _table(spark, root, "labels").filter(_fold() != 0))
+    return quality_classifier.score_quality(docs, model).withColumn("held_out", F.coalesce(_fold() == 0, F.lit(False))).select("doc_id", "held_out", "score", "predicted")
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source's words are from every other source of its language, and its most typical terms."""
+    return source_audit.audit_sources(_table(spark, root, "documents"))

@@ -71,8 +71,11 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             at = end
 
 
-def read_texts(column: pa.Array, lower: bool = False) -> Texts:
-    """Find the words of an Arrow string column; null counts as empty, ``lower`` folds A-Z only."""
+def read_texts(column: pa.Array, lower: bool = False, space: np.ndarray = SPACE) -> Texts:
+    """Find the words of an Arrow string column; null counts as empty, ``lower`` folds A-Z only.
+
+    ``space`` marks the bytes that stand between words.
+    """
     column = pc.fill_null(column.cast(pa.string()), "")
     offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
     raw = column.buffers()[2]
@@ -80,7 +83,7 @@ def read_texts(column: pa.Array, lower: bool = False) -> Texts:
     offsets = offsets - offsets[0]
     if lower:
         data = LOWER[data]
-    word = ~SPACE[data]
+    word = ~space[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     begins, stops = word.copy(), word.copy()
