@@ -23,6 +23,7 @@ from dwellwise.functions.columns import (
 )
 from dwellwise.functions.ranking import grouped_percent_rank, percent_rank_over
 from dwellwise.operators.interactions import in_date_range
+from dwellwise.session import stored
 
 # Categories kept in the monthly profile.
 PROFILE_CATEGORIES = (
@@ -190,14 +191,19 @@ def category_profile(ratios: DataFrame, users: DataFrame, active: DataFrame, col
 
 
 def session_positions(front: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Position of each view within its session by time, and the user's deepest position."""
+    """Position ``pos`` of each view within its session by time."""
     rows = front.filter(F.col("sessionids").isNotNull() & F.col("eventTimestamp").isNotNull())
     order = Window.partitionBy(*by, "sessionids").orderBy(
         F.col("eventTimestamp").asc_nulls_first(), F.col("hashId").asc_nulls_first(),
         F.col("overallTimeSpent").asc_nulls_first(), F.col("deviceId").asc_nulls_first(),
     )
-    numbered = rows.withColumn("pos", F.row_number().over(order).cast("int"))
-    return numbered.withColumn("depth", F.max("pos").over(Window.partitionBy(*by, "deviceId")).cast("int"))
+    return rows.withColumn("pos", F.row_number().over(order).cast("int"))
+
+
+def with_session_depth(numbered: DataFrame) -> DataFrame:
+    """Adds ``depth``, the user's deepest position, by aggregation: one placeholder user can hold many views."""
+    depth = numbered.groupBy(F.col("deviceId").alias("_user")).agg(F.max("pos").alias("depth"))
+    return numbered.join(depth, F.col("deviceId").eqNullSafe(F.col("_user"))).drop("_user")
 
 
 def depth_band(pos: str = "pos", edges: Sequence[int] = DEPTH_BAND_EDGES):
@@ -212,15 +218,18 @@ def depth_band_scores(front: DataFrame, content: DataFrame, begin: str | None, e
                       by: Sequence[str] = (), with_depth: bool = True) -> DataFrame:
     """Per (user, content category): sum of the four band ranks of average clipped dwell / bands present.
 
-    The user's deepest position costs a second numbering of the views; ``with_depth=False`` leaves it out.
+    The user's deepest position reads the numbered views again, so they are stored for it;
+    ``with_depth=False`` leaves it out.
     """
     by = list(by)
     views = in_date_range(front, begin, end).filter(app_allowed("appName", apps))
     numbered = session_positions(views, by)
+    if with_depth:
+        numbered = stored(numbered.select(*by, "deviceId", "hashId", "overallTimeSpent", "pos"), "numbered-views")
     cats = content.select(F.col("_id").alias("hashId"), F.col("categories").alias("content_categories")).filter(
         F.size("content_categories") > 0
     )
-    rows = numbered.drop("categories").join(cats, "hashId").select(
+    rows = numbered.select(*by, "deviceId", "hashId", "overallTimeSpent", "pos").join(cats, "hashId").select(
         *by, "deviceId", F.explode(F.transform("content_categories", lambda c: squeeze_category(c))).alias("category"),
         depth_band("pos", edges).alias("band"),
         F.when(F.col("overallTimeSpent").isNull(), F.lit(None)).otherwise(F.least("overallTimeSpent", F.lit(100.0))).alias("dwell"),

@@ -21,6 +21,7 @@ from dwellwise.functions.columns import (
     not_placeholder_user,
     root_id,
 )
+from dwellwise.session import stored
 
 
 def in_date_range(df: DataFrame, begin: str | None = None, end: str | None = None, column: str = "event_date") -> DataFrame:
@@ -87,7 +88,7 @@ def interaction_detail(clean: DataFrame) -> DataFrame:
             F.max("overallTimeSpent").alias("dwell"),
             F.min("cardViewPosition").alias("position"),
             F.max("ts_ms").alias("last_ts"),
-            F.array_compact(F.array_distinct(F.flatten(F.collect_list("cats")))).alias("cats"),
+            F.array_compact(F.array_distinct(F.flatten(F.collect_set("cats")))).alias("cats"),
         )
     )
     return pairs.select(
@@ -171,7 +172,8 @@ def item_idf(engaged: DataFrame, n_items: int | None = None) -> DataFrame:
     """ln(N / users) per engaged item, N = distinct engaged items (the table's own count)."""
     per_item = engaged.groupBy("hashId").agg(F.countDistinct("deviceId").alias("users"))
     if n_items is None:
-        n_items = engaged.select("hashId").distinct().count()
+        per_item = stored(per_item, "item-users")
+        n_items = per_item.count()
     return per_item.withColumn("idf", F.log(F.lit(float(n_items)) / F.col("users")))
 
 

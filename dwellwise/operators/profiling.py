@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dwellwise.functions.columns import null_count
+from dwellwise.functions.columns import EPOCH_SECONDS_LIMIT, PLACEHOLDER_USERS, day_diff, epoch_ts, local_date, not_placeholder_user, null_count
+from dwellwise.functions.ranking import grouped_quantiles
 
 
 def value_counts(df: DataFrame, keys: Sequence[str], distinct: str | None = None) -> DataFrame:
@@ -58,6 +59,24 @@ def histogram(spark: SparkSession, values: DataFrame, col: str, bins: int = 30)
     return rows.select("*", (F.col("count") / F.lit(n * width)).alias("density"), *extra)
 
 
+def event_quality(events: DataFrame, placeholders: Sequence[str] = PLACEHOLDER_USERS) -> DataFrame:
+    """Per ``event_date``: rows, repeated rows, rows without user or time, times in seconds, and late rows.
+
+    Equal rows, nulls included, are counted first, so one pass tells repeats and all other figures.
+    """
+    copies = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_n"))
+    late = F.greatest(day_diff("event_date", local_date(epoch_ts("eventTimestamp"))), F.lit(0))
+
+    def rows(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("_n")).otherwise(0))
+
+    return copies.withColumn("_late", F.coalesce(late, F.lit(0))).groupBy("event_date").agg(
+        F.sum("_n").alias("rows"), (F.sum("_n") - F.count(F.lit(1))).alias("repeated"), rows(~not_placeholder_user("deviceId", placeholders)).alias("no_user"),
+        rows(F.col("eventTimestamp").isNull()).alias("no_time"), rows(F.col("eventTimestamp") < EPOCH_SECONDS_LIMIT).alias("in_seconds"),
+        rows(F.col("_late") > 0).alias("late"), F.max("_late").alias("max_late_days"),
+    )
+
+
 def row_null_counts(df: DataFrame) -> DataFrame:
     """Distribution of the number of null fields per row."""
     return df.select(null_count(df.columns).cast("int").alias("nulls")).groupBy("nulls").agg(F.count(F.lit(1)).alias("rows"))
@@ -71,7 +90,7 @@ def view_completion_scores(views: DataFrame, min_duration: int = 5000, max_time:
     The card duration is the median view time of the card over all users, derived here from the
     views themselves.
     """
-    durations = views.groupBy("hashId").agg(F.median("time").alias("duration"))
+    durations = grouped_quantiles(views, ["hashId"], "time", {"duration": 0.5})
     rows = views.join(durations, "hashId").filter((F.col("duration") >= min_duration) & (F.col("time") <= max_time))
     rows = rows.withColumn("ratio", F.col("time") / F.col("duration"))
     user = Window.partitionBy("deviceId")

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellwise.functions.columns import app_allowed, clean_category_pieces, month_bounds
+from dwellwise.functions.ranking import grouped_quantiles, positions
 from dwellwise.operators.affinity import DECILE_CATEGORIES
 from dwellwise.operators.interactions import in_date_range
+from dwellwise.session import stored
 
 
 def panel_stats(panel: DataFrame, begin: str | None = None, end: str | None = None) -> DataFrame:
@@ -42,6 +44,41 @@ def stability_labels(stats: DataFrame, hi: float = 8, lo: float = 3, sd: float =
     return stats.select("deviceid", "category", label.cast("int").alias("label"))
 
 
+def population_labels(stats: DataFrame, hi: float = 0.8, lo: float = 0.3, sd: float = 0.1, tolerance: float = 1e-9) -> DataFrame:
+    """Labels of (deviceid, category, mean, std) against all other users of the category.
+
+    Liked from the category's ``hi`` quantile of means on, disliked up to its ``lo`` quantile,
+    steady below its ``sd`` quantile of deviations: 2 steadily liked, 1 liked, -2 steadily
+    disliked, -1 disliked, 0 steady in between, otherwise null. Each row has its thresholds.
+    """
+    stats = stored(stats, "panel-stats")
+    means = grouped_quantiles(stats, ["category"], "mean", {"high": hi, "low": lo})
+    limits = means.join(grouped_quantiles(stats, ["category"], "std", {"steady": sd}), "category")
+    steady = F.col("std") < F.col("steady") - tolerance
+    label = (
+        F.when(F.col("mean") >= F.col("high") - tolerance, F.when(steady, 2).otherwise(1))
+        .when(F.col("mean") <= F.col("low") + tolerance, F.when(steady, -2).otherwise(-1))
+        .when(steady, 0)
+    )
+    return stats.join(limits, "category").select("deviceid", "category", label.cast("int").alias("label"), "high", "low", "steady")
+
+
+def interest_profiles(deciles: DataFrame, totals: DataFrame) -> DataFrame:
+    """One row per user with aligned lists: liked categories, most liked first, their deciles and shares of views.
+
+    ``deciles`` is (deviceid, category, decile), 0 for a category without interest, and ``totals``
+    (deviceid, category, short_views). Users without a liked category have empty lists.
+    """
+    rows = deciles.join(totals.select("deviceid", "category", "short_views"), ["deviceid", "category"], "left")
+    entry = F.struct((-F.col("decile")).alias("order"), "category", F.coalesce("short_views", F.lit(0)).alias("views"))
+    listed = rows.groupBy("deviceid").agg(F.sort_array(F.collect_list(F.when(F.col("decile") >= 1, entry))).alias("e"))
+    total = F.aggregate("e.views", F.lit(0).cast("long"), lambda a, x: a + x)
+    share = F.transform("e.views", lambda v: F.when(F.col("total") > 0, v / F.col("total")).otherwise(0.0))
+    return listed.withColumn("total", total).select(
+        "deviceid", F.col("e.category").alias("categories"), F.transform("e.order", lambda d: -d).alias("deciles"), share.alias("view_shares")
+    )
+
+
 def interest_documents(labels: DataFrame, run_time: str) -> DataFrame:
     """One serving document per user: category -> label map, times, status, all-negative flag."""
     ts = F.lit(run_time).cast("timestamp")
@@ -185,22 +222,25 @@ def top_categories(composite: DataFrame, k: int = 2, score: str = "Mean") -> Dat
     )
 
 
-def sample_users(candidates: DataFrame, users: DataFrame, n: int, seed: str = "42",
-                 exclude: Sequence[str] = (), forced: Sequence[str] = ()) -> DataFrame:
-    """Exactly n candidates (or all) ordered by md5(seed + id), not excluded, plus forced ids
-    that exist in ``users``. The limit is the sample size itself."""
-    pool = candidates.select("deviceid").distinct()
-    if exclude:
-        pool = pool.filter(~F.col("deviceid").isin(*exclude))
-    drawn = pool.orderBy(F.md5(F.concat(F.lit(seed), F.col("deviceid"))), "deviceid").limit(n).withColumn(
-        "forced", F.lit(False)
-    )
-    if not forced:
+def sample_users(candidates: DataFrame, users: DataFrame, n: int | None = None, seed: str = "42", fraction: float | None = None,
+                 exclude: DataFrame | None = None, forced: DataFrame | None = None) -> DataFrame:
+    """A sample of the candidates (deviceid) by md5(seed + id): exactly ``n`` of them, or all if
+    fewer, or about a ``fraction``. Users in ``exclude`` are never drawn; those in ``forced`` that
+    exist in ``users`` are added, marked as such. The same seed draws the same users.
+    """
+    pool, key = candidates.select("deviceid").distinct(), F.md5(F.concat(F.lit(seed), F.col("deviceid")))
+    if exclude is not None:
+        pool = pool.join(exclude.select("deviceid"), "deviceid", "left_anti")
+    if fraction is not None:
+        pool = pool.filter(F.conv(F.substring(key, 1, 8), 16, 10).cast("long") < fraction * 2**32)
+    if n is not None:
+        pool = positions(pool.withColumn("_key", key), [], [F.col("_key"), F.col("deviceid")]).filter(F.col("pos") <= n)
+    drawn = pool.select("deviceid", F.lit(False).alias("forced"))
+    if forced is None:
         return drawn
-    extra = users.select("deviceid").filter(F.col("deviceid").isin(*forced)).distinct().join(
-        drawn.select("deviceid"), "deviceid", "left_anti"
-    ).withColumn("forced", F.lit(True))
-    return drawn.unionByName(extra)
+    drawn = stored(drawn, "drawn-users")
+    extra = users.select("deviceid").distinct().join(forced.select("deviceid"), "deviceid", "left_semi").join(drawn, "deviceid", "left_anti")
+    return drawn.unionByName(extra.withColumn("forced", F.lit(True)))
 
 
 def split_cohorts(population: DataFrame, sample: DataFrame) -> DataFrame:

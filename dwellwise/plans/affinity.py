@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dwellwise.functions.columns import CATEGORY_ALIASES, month_bounds, shift_day
 from dwellwise.operators import affinity as aff
-from dwellwise.session import fresh_dir
+from dwellwise.session import fresh_dir, stored
 from dwellwise.sources.tables import read_table
 
 DEFAULT_MONTH = "2026-10"
@@ -74,9 +74,9 @@ def category_profile(spark: SparkSession, root: str, month: str = DEFAULT_MONTH,
 
 def session_positions(spark: SparkSession, root: str) -> DataFrame:
     """Each view's position in its session by time, and the user's deepest position."""
-    return aff.session_positions(read_table(spark, root, "front_events")).select(
-        "deviceId", "sessionids", "eventTimestamp", "hashId", "pos", "depth"
-    )
+    columns = ["deviceId", "sessionids", "eventTimestamp", "hashId", "pos"]
+    numbered = stored(aff.session_positions(read_table(spark, root, "front_events")).select(columns), "numbered-views")
+    return aff.with_session_depth(numbered).select(*columns, "depth")
 
 
 def depth_band_scores(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -106,7 +106,8 @@ def level_rows(spark: SparkSession, root: str) -> DataFrame:
         .join(items, "root")
     )
     feats = F.concat("_u", "_i", F.array(*[cal[c].cast("double") for c in ("hour", "day_of_week", "weekend", "quarter")]))
-    return j.filter(index >= 0).select(
+    # A level outside the vocabulary can't be learned, but its later rows are still predicted.
+    return j.filter((index >= 0) | (F.col("split") == "valid")).select(
         "deviceid", "hashid", "eventtimestamp", "level", "split", feats.alias("features"), index.cast("double").alias("label")
     )
 
@@ -153,7 +154,8 @@ def training_history(spark: SparkSession, root: str) -> DataFrame:
     train, valid = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "valid")
     model = _level_model(train, LEVEL_HIDDEN)
     out = model.transform(mdl.with_vector(valid))
-    log_loss = MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss").evaluate(out) if valid.head(1) else None
+    known = out.filter("label >= 0")
+    log_loss = MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss").evaluate(known) if known.head(1) else None
     pred = out.select("label", "prediction")
     return history_rows(spark, model, pred).withColumn("validation_log_loss", F.lit(log_loss).cast("double"))
 
@@ -162,6 +164,7 @@ def level_cross_validation(spark: SparkSession, root: str, folds: int = 5, out:
     """Stratified k-fold accuracy of each candidate network; the best is flagged and refit the same way."""
     out = out or fresh_dir(spark, "level_cv")
     rows = level_rows(spark, root).withColumn("_h", F.xxhash64(F.lit(7), "deviceid", "hashid", "eventtimestamp"))
+    rows = rows.filter("label >= 0")
     numbered = positions(rows, ["level"], [F.col("_h"), F.col("deviceid"), F.col("hashid"), F.col("eventtimestamp")], "_pos")
     numbered = numbered.withColumn("fold", (F.pmod(F.col("_pos") - 1, F.lit(folds))).cast("int"))
     numbered.write.mode("overwrite").parquet(f"{out}/folds")
@@ -200,21 +203,19 @@ def _regression_output(spark: SparkSession, model: PipelineModel, rows: DataFram
 
 
 def dwell_regression(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Job: least-squares dwell regression on user and item vectors. The unregularised fit and
-    the elastic-net fit (0.3, mix 0.8, 100 iterations) are compared by 3-fold cross-validation
-    on the training rows and the better one is kept. Coefficients, intercept and train/test
-    RMSE and R-squared are written under ``out``."""
+    """Job: linear dwell regression on user and item vectors, fitted by plain least squares and with
+    an elastic net (0.3, mix 0.8, 100 iterations). Coefficients, intercept and train/test RMSE and
+    R-squared of both fits are written under ``out``; the plain fit's test predictions are returned."""
     out = out or fresh_dir(spark, "dwell_regression")
     rows = dwell_rows(spark, root)
     rows.write.mode("overwrite").parquet(f"{out}/rows")
     rows = spark.read.parquet(f"{out}/rows")
-    model = mdl.fit_linear_cv(rows.filter(F.col("split") == "train"), [(0.0, 0.0), (0.3, 0.8)])
-    lin = model.stages[-1]
-    spark.createDataFrame([(float(lin.getRegParam()), float(lin.getElasticNetParam()), [float(x) for x in lin.coefficients],
-                            float(lin.intercept))],
-                          "reg double, elastic double, coefficients array<double>, intercept double").write.mode(
-        "overwrite").parquet(f"{out}/coefficients")
-    return _regression_output(spark, model, rows, out)
+    train = rows.filter(F.col("split") == "train")
+    fits = {name: mdl.fit_linear(train, *penalty) for name, penalty in {"plain": (0.0, 0.0), "elastic_net": (0.3, 0.8)}.items()}
+    lines = [(name, [float(x) for x in m.stages[-1].coefficients], float(m.stages[-1].intercept)) for name, m in fits.items()]
+    spark.createDataFrame(lines, "fit string, coefficients array<double>, intercept double").write.mode("overwrite").parquet(f"{out}/coefficients")
+    _regression_output(spark, fits["elastic_net"], rows, f"{out}/elastic_net")
+    return _regression_output(spark, fits["plain"], rows, f"{out}/plain")
 
 
 def dwell_tree_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dwellwise.operators import interactions as inter
 from dwellwise.operators import profiling as prof
 from dwellwise.plans.interactions import CLEAN_VIEW_EVENTS_SQL
+from dwellwise.session import fresh_dir
 from dwellwise.sources.tables import EVENT_FAMILIES, read_table
 
 
@@ -23,6 +24,20 @@ def event_name_counts(spark: SparkSession, root: str) -> DataFrame:
     return prof.value_counts(rows, ["family", "eventName"], distinct="deviceId")
 
 
+def event_quality_report(spark: SparkSession, root: str, begin: str | None = None, end: str | None = None, out: str | None = None) -> DataFrame:
+    """Daily health of the event log: volumes, repeated rows, missing users and times, late arrivals.
+
+    Written to ``out`` by day; a later run replaces only the days from ``begin`` to ``end``.
+    """
+    report = None
+    for name in EVENT_FAMILIES:
+        part = prof.event_quality(inter.in_date_range(read_table(spark, root, name), begin, end)).select(F.lit(name.removesuffix("_events")).alias("family"), "*")
+        report = part if report is None else report.unionByName(part)
+    out = out or fresh_dir(spark, "event-quality")
+    report.repartition("event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(out)
+    return spark.read.schema(report.schema).parquet(out).select(report.columns)
+
+
 def dwell_histogram(spark: SparkSession, root: str, bins: int = 30) -> DataFrame:
     """Summary statistics, a 30-bin density histogram and the mode of card-view dwell."""
     clean = inter.clean_view_events(read_table(spark, root, "front_events"))
@@ -83,3 +98,17 @@ EVENT_CATEGORIES_SQL = """
 SELECT f.deviceId, f.hashId, f.eventTimestamp, f.overallTimeSpent, unnest(c.categories) AS category
 FROM front_events f JOIN content c ON c._id = f.hashId
 """
+
+_LATE = """greatest(date_diff('day', CAST(epoch_ms(CASE WHEN eventTimestamp < 15000000000 THEN eventTimestamp * 1000 ELSE eventTimestamp END)
+  + INTERVAL 330 MINUTE AS DATE), event_date), 0)"""
+
+EVENT_QUALITY_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{f}' AS family, a.*, CAST(a.rows_ - d.n AS BIGINT) AS repeated FROM (
+  SELECT event_date, count(*) AS rows_,
+    count(*) FILTER (deviceId IS NULL OR deviceId IN ('', '000000000000000', '00000000', '00000000-0000-0000-0000-000000000000')) AS no_user,
+    count(*) FILTER (eventTimestamp IS NULL) AS no_time, count(*) FILTER (eventTimestamp < 15000000000) AS in_seconds,
+    count(*) FILTER ({_LATE} > 0) AS late, CAST(coalesce(max({_LATE}), 0) AS INTEGER) AS max_late_days
+  FROM {f}_events GROUP BY 1) a JOIN (SELECT event_date, count(*) AS n FROM (SELECT DISTINCT * FROM {f}_events) GROUP BY 1) d USING (event_date)"""
+    for f in ("front", "deck", "other", "search")
+)
+EVENT_QUALITY_REPORT_SQL = f"SELECT family, event_date, rows_ AS rows, repeated, no_user, no_time, in_seconds, late, max_late_days FROM ({EVENT_QUALITY_REPORT_SQL})"

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from dwellwise.functions.columns import month_bounds, next_month
 from dwellwise.operators import affinity as aff
 from dwellwise.operators import segments as seg
+from dwellwise.operators.common import filter_cohort
 from dwellwise.plans.affinity import (
     DEFAULT_AS_OF,
     DEFAULT_MONTH,
     affinity_deciles_sql,
+    category_totals_sql,
     clean_category_sql,
     composite_for,
     composite_for_windows,
@@ -57,6 +59,17 @@ def stability_labels(spark: SparkSession, root: str) -> DataFrame:
     return seg.stability_labels(seg.panel_stats(decile_panel_for(spark, root, PANEL_MONTHS)))
 
 
+def population_stability_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Liked or disliked, steady or not, judged by the quantiles of each category over all users."""
+    return seg.population_labels(seg.panel_stats(decile_panel_for(spark, root, PANEL_MONTHS)))
+
+
+def interest_profiles(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Per user, aligned lists of categories from most to least liked, their deciles and shares of the month's views."""
+    totals = aff.category_totals(read_table(spark, root, "daily_category"), *month_bounds(month))
+    return seg.interest_profiles(aff.deciles_long(deciles_for(spark, root, as_of)), totals)
+
+
 def interest_documents(spark: SparkSession, root: str, run_time: str = RUN_TIME, store: str | None = None) -> DataFrame:
     """Per-user category -> stability label documents, published by _id; all-negative users listed."""
     docs = seg.interest_documents(seg.stability_labels(seg.panel_stats(decile_panel_for(spark, root, PANEL_MONTHS))), run_time)
@@ -123,12 +136,12 @@ def top_categories_per_user(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_sample(spark: SparkSession, root: str, n: int = 100_000, seed: str = "42", month: str = DEFAULT_MONTH,
-                exclude: Sequence[str] = (), forced: Sequence[str] = ()) -> DataFrame:
+                exclude: DataFrame | None = None, forced: DataFrame | None = None) -> DataFrame:
     """Exactly n active users (more than 20 active days) not sampled before, plus forced users."""
     users = read_table(spark, root, "users")
     active = aff.days_active(read_table(spark, root, "daily_category"), *month_bounds(month))
-    candidates = active.filter(F.col("days_active") > 20).join(users.select("deviceid"), "deviceid")
-    return seg.sample_users(candidates, users, n, seed, exclude, forced)
+    candidates = filter_cohort(active, min_days=20).join(users.select("deviceid"), "deviceid")
+    return seg.sample_users(candidates, users, n, seed, exclude=exclude, forced=forced)
 
 
 def cohort_split(spark: SparkSession, root: str) -> DataFrame:
@@ -163,6 +176,31 @@ SELECT deviceid, category, coalesce(avg(decile), 0.0) AS mean, coalesce(stddev_s
 FROM ({MONTHLY_DECILE_PANEL_SQL}) p GROUP BY 1, 2
 """
 
+POPULATION_STABILITY_LABELS_SQL = f"""
+WITH s AS ({PANEL_STATS_SQL}),
+q AS (SELECT category, quantile_cont(mean, 0.8) AS high, quantile_cont(mean, 0.3) AS low, quantile_cont(std, 0.1) AS steady FROM s GROUP BY 1)
+SELECT s.deviceid, category, CAST(CASE
+  WHEN mean >= high - 1e-9 THEN CASE WHEN std < steady - 1e-9 THEN 2 ELSE 1 END
+  WHEN mean <= low + 1e-9 THEN CASE WHEN std < steady - 1e-9 THEN -2 ELSE -1 END
+  WHEN std < steady - 1e-9 THEN 0 END AS INTEGER) AS label, high, low, steady
+FROM s JOIN q USING (category)
+"""
+
+INTEREST_PROFILES_SQL = f"""
+WITH d AS (UNPIVOT ({affinity_deciles_sql(DEFAULT_AS_OF)}) ON COLUMNS(* EXCLUDE deviceid) INTO NAME category VALUE decile),
+r AS (
+  SELECT d.deviceid, d.category, d.decile, coalesce(t.short_views, 0) AS views
+  FROM d LEFT JOIN ({category_totals_sql(*month_bounds(DEFAULT_MONTH))}) t ON t.deviceid = d.deviceid AND t.category = d.category
+),
+l AS (
+  SELECT deviceid, coalesce(list(category ORDER BY decile DESC, category) FILTER (decile >= 1), []) AS categories,
+         coalesce(list(decile ORDER BY decile DESC, category) FILTER (decile >= 1), []) AS deciles,
+         coalesce(list(views ORDER BY decile DESC, category) FILTER (decile >= 1), []) AS v
+  FROM r GROUP BY 1
+)
+SELECT deviceid, categories, deciles, list_transform(v, lambda x: CASE WHEN list_sum(v) > 0 THEN x / list_sum(v) ELSE 0.0 END) AS view_shares FROM l
+"""
+
 STABILITY_LABELS_SQL = f"""
 SELECT deviceid, category, CAST(CASE
   WHEN mean >= 8 THEN CASE WHEN std < 1 THEN 3 ELSE 2 END

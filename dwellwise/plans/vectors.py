@@ -12,7 +12,7 @@ from dwellwise.operators import interactions as inter
 from dwellwise.operators import vectors as vec
 from dwellwise.plans.interactions import CLEAN_VIEW_EVENTS_SQL, engaged_views_sql
 from dwellwise.sources.tables import read_table
-from dwellwise.session import fresh_dir
+from dwellwise.session import fresh_dir, stored
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,7 @@ def window_for(anchor: str, days: int = WINDOW_DAYS) -> tuple[str, str]:
 def idf_vectors_for(spark: SparkSession, root: str, begin: str, end: str, items: DataFrame | None = None) -> DataFrame:
     """IDF-weighted mean user vectors from engaged views with event_date in [begin, end]."""
     pairs = inter.dwell_interactions(read_table(spark, root, "front_events"), begin, end)
-    engaged = inter.engaged_views(pairs)
+    engaged = stored(inter.engaged_views(pairs), "engaged-views")
     idf = inter.item_idf(engaged)
     items = items if items is not None else item_vectors(spark, root)
     return vec.idf_user_vectors(engaged, idf, items, VECTOR_DIM)

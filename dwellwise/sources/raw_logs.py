@@ -116,6 +116,34 @@ def notification_interactions_from_lines(lines: DataFrame) -> DataFrame:
     return notification_interactions_from_records(notification_records(parse_notification_lines(lines)))
 
 
+_NUMBER_TEXT = r"^-?[0-9]+([.][0-9]+)?([eE][-+]?[0-9]+)?$"
+
+
+def typed_events(lines: DataFrame) -> DataFrame:
+    """Adds ``events`` to raw lines (stream, day, hour, line): what each line tells, unfiltered.
+
+    A 'views' line holds a batch of events, any other line one. ``events`` is null for a bad line:
+    one that isn't a JSON object, or a 'views' line without a batch array. Texts stay as written;
+    a dwell time may be a number or a text holding one, anything else gives null.
+    """
+    record = F.when(F.col("line").rlike(r"^\s*[{]"), F.try_parse_json("line"))
+
+    def event(v: Column, name: str, user: str, item: str, dwell: str, *counts: str | None) -> Column:
+        def text(path: str) -> Column:
+            return F.try_variant_get(v, f"$.{path}", "string")
+
+        seconds = F.when(text(dwell).rlike(_NUMBER_TEXT), text(dwell).try_cast("double"))
+        rest = [(text(c) if c else F.lit(None)).try_cast(kind) for c, kind in zip(counts, ("int", "int", "bigint"), strict=True)]
+        names = ("event", "deviceId", "hashId", "timeSpent", "notiShown", "notiOpened", "at")
+        return F.struct(*(x.alias(n) for x, n in zip((text(name), text(user), text(item), seconds, *rest), names, strict=True)))
+
+    batch = F.try_variant_get("_record", "$.batch", "array<variant>")
+    views = F.transform(batch, lambda v: event(v, "event", "properties.deviceId", "properties.hashId", "properties.timeSpent", None, None, None))
+    flat = F.array(event(F.col("_record"), "event_name", "device_id", "hashId", "short_time", "noti_shown", "noti_opened", "at"))
+    read = lines.withColumn("_record", record)
+    return read.withColumn("events", F.when(F.col("stream") == "views", views).when(F.col("_record").isNotNull(), flat)).drop("_record")
+
+
 def bad_line_count(parsed: DataFrame) -> int:
     """Number of malformed lines in a parsed frame; also logged."""
     n = parsed.filter(F.col("bad")).count()

@@ -113,6 +113,44 @@ def publish(spark: SparkSession, df: DataFrame, store: str, key: Sequence[str] =
     return spark.read.parquet(path)
 
 
+def save_table(df: DataFrame, table: str, mode: str = "overwrite", partition_by: Sequence[str] = (), path: str | None = None) -> DataFrame:
+    """Replace or append to a named table of the session's catalogue, and read it back.
+
+    ``mode`` is 'overwrite' or 'append'; with ``path`` the table's files lie there instead of in the warehouse.
+    """
+    writer = df.write.mode(mode).format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
+def replace_partitions(df: DataFrame, table: str, partition_by: Sequence[str], covered: Sequence[Sequence[str]] = (), path: str | None = None) -> DataFrame:
+    """Replace those partitions of a named table that ``df`` has rows for, or that ``covered`` lists; others stay.
+
+    A covered partition without rows becomes empty, so a re-run never leaves rows of an earlier one.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table):
+        return save_table(df, table, "errorifexists", partition_by, path)
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        df.select(spark.table(table).columns).write.mode("overwrite").insertInto(table)
+    finally:
+        spark.conf.set(setting, before)
+    if covered:
+        written = {tuple(str(v) for v in r) for r in df.select(*partition_by).distinct().collect()}
+        others = ", ".join(f"cast(null as {f.dataType.simpleString()})" for f in df.schema if f.name not in partition_by)
+        for values in sorted({tuple(v) for v in covered} - written):
+            place = ", ".join(f"{c} = '{v}'" for c, v in zip(partition_by, values, strict=True))
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({place}) SELECT {others} WHERE false")
+    return spark.table(table)
+
+
 def write_json_day(df: DataFrame, root: str, day: str, files: int) -> str:
     """Overwrite the folder ``root/day`` with ``files`` gzip JSON files (upstream stays parallel)."""
     path = f"{root.rstrip('/')}/{day}"
