@@ -8,18 +8,19 @@ what both ways would cost for the sizes at hand.
 Long lists come from groups of copies or from passages that many documents quote. One document stands
 for all with the same set. Members are compared with one of them first; then only members of different
 groups with each other, in pairs of blocks of bounded size, by bitmaps whose differences never exceed
-those of the sets. What remains is checked exactly.
+those of the sets: first along a spanning tree of the most similar ones, then all that are still
+apart. What remains is checked exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import combinations
 from math import comb
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,9 @@ _SUBSET = np.uint64(1 << 63)
 _SHORT_LIST, _BITS = 16, 2048
 #: Members of a long list in one block, about.
 BLOCK = 2000
+#: Names of long lists that a member carries, so that few pairs are reported from several lists.
+_LISTS, _FAR = 16, 1 << 30
+_AT_ONCE = 1 << 16  # pairs compared at once
 #: Cost of a set in one inverted list against that of one subset: it is read, compared and checked there.
 _LIST_COST = 8
 
@@ -174,20 +178,20 @@ def _with_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(size), pa.array(same), pa.array([b.tobytes() for b in bits], pa.binary())], ["doc_id", "text", "size", "same", "bits"])
 
 
-def _can_link(bits_a: np.ndarray, bits_b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+def _close_enough(differ: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     """False where bitmaps differ in more places than linked sets have different shingles."""
-    differ = np.bitwise_count(bits_a ^ bits_b).sum(axis=-1, dtype=np.int64)
     return (100 + PERCENT) * differ <= (100 - PERCENT) * (size_a + size_b)
 
 
-def _words64(column: pa.Array | pd.Series) -> np.ndarray:
-    values = column.to_pylist() if isinstance(column, pa.Array) else column.tolist()
+def _words64(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    values = column.to_pylist()
     return np.frombuffer(b"".join(values), np.uint64).reshape(len(values), -1)
 
 
 def _sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for b in batches:
-        yield b.select(["a", "b"]).filter(pa.array(_can_link(*(_words64(b.column(c)) for c in ("bits_a", "bits_b")), *(b.column(c).to_numpy() for c in ("size_a", "size_b")))) if b.num_rows else pa.array([], pa.bool_()))
+    for b in (b for b in batches if b.num_rows):
+        differ = np.bitwise_count(_words64(b.column("bits_a")) ^ _words64(b.column("bits_b"))).sum(axis=1, dtype=np.int64)
+        yield b.select(["a", "b"]).filter(pa.array(_close_enough(differ, b.column("size_a").to_numpy(), b.column("size_b").to_numpy())))
 
 
 def _check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,19 +215,93 @@ def _in_blocks(members: DataFrame) -> DataFrame:
     return met.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("other", "blocks")
 
 
-def _across(group: pd.DataFrame) -> pd.DataFrame:
-    """Pairs from two blocks of a long list whose members belong to different groups so far and could be linked."""
-    group = group.sort_values("own")
-    bits, size, part, doc = _words64(group["bits"]), group["size"].to_numpy(), group["component"].to_numpy(), group["b"].to_numpy()
-    one, low = group["low"].iloc[0] == group["high"].iloc[0], int((group["own"] == group["low"]).sum())
-    a, b = [], []
-    for i in range(low):
-        start = i + 1 if one else low
-        other = start + np.flatnonzero((part[start:] != part[i]) & _similar_size(size[start:], size[i]))
-        other = other[_can_link(bits[other], bits[i], size[other], size[i])]
-        a.append(np.minimum(doc[other], doc[i]))
-        b.append(np.maximum(doc[other], doc[i]))
-    return pd.DataFrame({"a": np.concatenate([np.zeros(0, np.int64), *a]), "b": np.concatenate([np.zeros(0, np.int64), *b])})
+class _Members(NamedTuple):
+    """Two blocks of a long list, or one with itself."""
+
+    name: int
+    one: bool
+    doc: np.ndarray
+    own: np.ndarray
+    part: np.ndarray
+    size: np.ndarray
+    bits: np.ndarray
+    lists: np.ndarray
+
+    def distances(self) -> np.ndarray:
+        """Bits that differ between every two members; -1 within a group, and ``_FAR`` where no link is possible."""
+        out = np.empty((len(self.doc), len(self.doc)), np.int32)
+        step = max(1, _AT_ONCE // len(self.doc))
+        for i in range(0, len(out), step):
+            rows = slice(i, i + step)
+            differ = np.bitwise_count(self.bits[rows, None] ^ self.bits).sum(axis=2, dtype=np.int32)
+            sizes = self.size[rows, None], self.size
+            can = _similar_size(*sizes) & _close_enough(differ, *sizes)
+            if not self.one:
+                can &= self.own[rows, None] != self.own
+            out[rows] = np.where(self.part[rows, None] == self.part, -1, np.where(can, differ, _FAR))
+        return out
+
+    def pairs(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs by document, without those known to meet in a list of smaller name as well."""
+        again = np.zeros(len(a), bool)
+        for i in range(_LISTS):
+            name = self.lists[a, i]
+            again |= (name < self.name) & (self.lists[b] == name[:, None]).any(axis=1)
+        a, b = self.doc[a[~again]], self.doc[b[~again]]
+        return np.minimum(a, b), np.maximum(a, b)
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[_Members]:
+    """Members by (a, low, high), which arrive in this order; a group may go over several batches."""
+
+    def cut(rows: pa.Table, edges: list[int]) -> Iterator[_Members]:
+        rows = rows.combine_chunks()
+        a, low, high, *fields = (rows.column(c).to_numpy() for c in ("a", "low", "high", "b", "own", "component", "size"))
+        fields += [_words64(rows.column("bits")), rows.column("lists").combine_chunks().flatten().to_numpy().reshape(-1, _LISTS)]
+        for i, j in zip(edges[:-1], edges[1:], strict=True):
+            yield _Members(int(a[i]), bool(low[i] == high[i]), *(f[i:j] for f in fields))
+
+    rest, edges = None, []
+    for batch in batches:
+        new = pa.Table.from_batches([batch])
+        rest = new if rest is None else pa.concat_tables([rest, new])
+        keys = np.stack([rest.column(c).to_numpy() for c in ("a", "low", "high")])
+        edges = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist()]
+        yield from cut(rest.slice(0, edges[-1]), edges)
+        rest = rest.slice(edges[-1])
+    if rest is not None and len(rest):
+        yield from cut(rest, [0, len(rest)])
+
+
+def _paired(pairs_of: Callable[[_Members], tuple[np.ndarray, np.ndarray]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for members in _groups(batches):
+            a, b = pairs_of(members)
+            if len(a):
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return run
+
+
+def _bridges(m: _Members) -> tuple[np.ndarray, np.ndarray]:
+    """Fewest pairs that would join all members that could be linked, the most similar ones first: a spanning tree."""
+    distances, edges = m.distances(), []
+    if ((distances >= 0) & (distances < _FAR)).any():
+        outside, nearest, source = np.ones(len(m.doc), bool), np.full(len(m.doc), _FAR), np.zeros(len(m.doc), np.int64)
+        for _ in range(len(m.doc)):
+            i = int(np.where(outside, nearest, _FAR + 1).argmin())
+            outside[i] = False
+            if 0 <= nearest[i] < _FAR:
+                edges.append((source[i], i))
+            closer = distances[i] < nearest
+            nearest[closer], source[closer] = distances[i][closer], i
+    return m.pairs(*np.array(edges, np.int64).reshape(-1, 2).T)
+
+
+def _across(m: _Members) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of members that belong to different groups so far and could be linked."""
+    distances = m.distances()
+    return m.pairs(*np.nonzero(np.triu((distances >= 0) & (distances < _FAR))))
 
 
 def similar_documents(docs: DataFrame, blocks: int | None = None) -> DataFrame:
@@ -278,12 +356,20 @@ def similar_documents(docs: DataFrame, blocks: int | None = None) -> DataFrame:
     links = stored(checked(sifted).unionByName(found.filter("kind = 2").select("a", "b")).unionByName(copies), "links")
     parts = stored(connected_components(links), "parts")
 
-    members = found.filter("kind = 0").select("a", "b").join(copies.select("b"), "b", "left_anti").join(parts.withColumnRenamed("node", "b"), "b", "left").withColumn("component", F.coalesce("component", "b"))
-    split = members.groupBy("a").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("a")
-    open_lists = _in_blocks(members.join(split, "a")).join(side("b", "bits", "size"), "b").select("a", "b", "component", "own", "low", "high", F.col("bits_b").alias("bits"), F.col("size_b").alias("size"))
-    more = stored(checked(open_lists.groupBy("a", "low", "high").applyInPandas(_across, "a long, b long").distinct()), "links")
-    if not more.isEmpty():
-        parts = connected_components(links.unionByName(more))
+    listed = found.filter("kind = 0").select("a", "b").join(copies.select("b"), "b", "left_anti")
+    names = F.slice(F.concat(F.sort_array(F.collect_list("a")), F.array_repeat(F.lit(2**63 - 1), _LISTS)), 1, _LISTS)
+    about = listed.groupBy("b").agg(names.alias("lists")).join(side("b", "bits", "size"), "b").withColumnsRenamed({"bits_b": "bits", "size_b": "size"})
+    about = stored(about, "list-members")
+    # Bridges join what belongs together by few pairs; all pairs that still lie across groups are compared after that.
+    for compare in (_bridges, _across):
+        members = listed.join(parts.withColumnRenamed("node", "b"), "b", "left").withColumn("component", F.coalesce("component", "b"))
+        split = members.groupBy("a").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("a")
+        open_lists = _in_blocks(members.join(split, "a")).join(about, "b")
+        groups = open_lists.repartition(blocks, "a", "low", "high").sortWithinPartitions("a", "low", "high")
+        more = stored(checked(groups.mapInArrow(_paired(compare), "a long, b long").distinct()), "links")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            parts = stored(connected_components(links), "parts")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
