@@ -15,6 +15,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 #: Cuts on both sides of a single line break, and before a single blank: that blank goes with its word.
 _CUT = re.compile(r"(?<=\S)(?=[ \n]\S)|(?<=\S\n)(?=\S)")
+#: With none of these, blanks and line breaks stand alone, and plain splitting cuts at the same places.
+_UNEVEN = ["  ", " \n", "\n ", "\n\n", "\0", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
 #: A word of Latin-1 letters, perhaps with marks behind it: two pre-tokens in every vocabulary here.
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _WORD = re.compile(rf"( ?[{_LETTERS}]+)([.,;:!?]*)")
@@ -30,7 +32,6 @@ class PieceEncoder:
 
     def __init__(self, path: str, drops_space: bool, generation: int = 400_000):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # text that looks like a special token stays text
         self.drops_space, self.generation = drops_space, generation
         self.dtype = np.dtype("<u2") if self.tokenizer.get_vocab_size() <= 1 << 16 else np.dtype("<u4")
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -43,19 +44,24 @@ class PieceEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
     def pieces(self, text: str) -> list:
-        return text.encode().split() if self.drops_space else _CUT.split(text)
+        if self.drops_space:
+            return text.encode().split()
+        if any(c in text for c in _UNEVEN):
+            return _CUT.split(text)
+        return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
     def learn(self, new: list) -> None:
         """Encode unknown pieces; plain words go straight to the vocabulary's merges, the rest the whole way."""
-        model, words, marks, width = self.tokenizer.model, {}, {"": b""}, self.dtype.itemsize
+        model, marks, width = self.tokenizer.model, {"": b""}, self.dtype.itemsize
         for piece in new:
             text = piece.decode() if self.drops_space else piece
             if not (m := _WORD.fullmatch(text)):
                 self.known[piece] = self.ids(text)
                 continue
             word, mark = m.groups()
-            if (ids := words.get(word)) is None:
-                ids = words[word] = b"".join(t.id.to_bytes(width, "little") for t in model.tokenize(word.translate(self.spelled)))
+            bare = word.encode() if self.drops_space else word
+            if (ids := self.known.get(bare)) is None:
+                ids = self.known[bare] = b"".join([t.id.to_bytes(width, "little") for t in model.tokenize(word.translate(self.spelled))])
             if mark not in marks:
                 marks[mark] = self.ids(mark)
             self.known[piece] = ids + marks[mark]

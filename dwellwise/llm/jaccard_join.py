@@ -261,14 +261,15 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[_Members]:
         for i, j in zip(edges[:-1], edges[1:], strict=True):
             yield _Members(int(a[i]), bool(low[i] == high[i]), *(f[i:j] for f in fields))
 
-    rest, edges = None, []
-    for batch in batches:
+    rest = None
+    for batch in (b for b in batches if b.num_rows):
         new = pa.Table.from_batches([batch])
         rest = new if rest is None else pa.concat_tables([rest, new])
         keys = np.stack([rest.column(c).to_numpy() for c in ("a", "low", "high")])
         edges = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist()]
-        yield from cut(rest.slice(0, edges[-1]), edges)
-        rest = rest.slice(edges[-1])
+        if edges[-1]:
+            yield from cut(rest.slice(0, edges[-1]), edges)
+            rest = rest.slice(edges[-1])
     if rest is not None and len(rest):
         yield from cut(rest, [0, len(rest)])
 

@@ -2,8 +2,8 @@
 
 Documents longer than a sequence are cut; everything else stays whole. Packing needs lengths
 only: groups of pieces are packed by best-fit decreasing, and a lower bound from dual-feasible
-functions certifies each group's number of sequences. Groups above their bound give the pieces of
-their partly filled sequences to a joint group, which packs them anew.
+functions certifies each group's number of sequences. Groups above their bound exchange the pieces of
+their partly filled sequences and pack them anew.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from dwellwise.session import fresh_dir
 
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 GROUP_PIECES = 40_000
+_ROUNDED = 50
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, end_id: int, size: int) -> DataFrame:
@@ -45,15 +46,23 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int, size: int) -> Da
 def lower_bound(lengths: np.ndarray, size: int) -> int:
     """No packing of ``lengths`` has fewer sequences.
 
-    For each k, lengths above size - k count as a whole sequence, those below k as nothing and the
-    rest as they are: a dual-feasible function, so the sum over ``size`` is a bound.
+    Dual-feasible functions weigh lengths so that no full sequence weighs more than 1; the largest
+    sum is the bound. One family, for each k, counts lengths above size - k as a whole sequence,
+    those below k as nothing and the rest as they are. The other rounds (k + 1) parts of a sequence
+    down and counts each as 1 / k, which tells how many pieces of a little over a third fit.
     """
     count = np.bincount(lengths, minlength=size + 1)[: size + 1]
     number, total = np.cumsum(count), np.cumsum(count * np.arange(size + 1))
     k = np.arange(size // 2 + 1)
     below = np.where(k > 0, total[np.maximum(k - 1, 0)], 0)
     middle = total[size - k] - below
-    return int((-(-(middle + size * (number[size] - number[size - k])) // size)).max())
+    bound = int((-(-(middle + size * (number[size] - number[size - k])) // size)).max())
+    length = np.arange(size + 1)
+    for k in range(1, _ROUNDED + 1):
+        parts, uneven = np.divmod((k + 1) * length, size)
+        whole, rounded = (int((count * x).sum()) for x in (np.where(uneven == 0, length, 0), np.where(uneven > 0, parts, 0)))
+        bound = max(bound, -(-(whole * k + rounded * size) // (size * k)))
+    return bound
 
 
 def best_fit_decreasing(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,25 +108,26 @@ def _pack(size: int, turn: int):
 def pack_pieces(pieces: DataFrame, size: int) -> DataFrame:
     """Add sequence_id and offset to pieces of at most ``size`` tokens; other columns stay.
 
-    Each turn joins the groups that missed their bound in fours, until every group meets it or one
-    joint group is left. A group has some ``GROUP_PIECES`` pieces, since only partly filled
-    sequences of groups with a gap move on.
+    Groups that miss their bound give up the pieces of partly filled sequences. These are dealt
+    anew to groups of some ``GROUP_PIECES`` pieces, turn by turn, until all meet their bound or a
+    turn saves no sequence.
     """
     spark = pieces.sparkSession
     schema = f"{_PIECE}, part long, sequence_id long, offset long, open boolean"
     total = pieces.count()
-    parts, done, turn = max(1, -(-total // GROUP_PIECES)), [], 0
+    parts, done, turn, before = max(1, -(-total // GROUP_PIECES)), [], 0, None
     rest = pieces.withColumns({"part": F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(parts)), "sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long"), "open": F.lit(True)})
     while True:
         path = fresh_dir(spark, "packed")
         rest.groupBy("part").applyInPandas(_pack(size, turn), schema).write.parquet(path)
         packed = spark.read.schema(schema).parquet(path)
-        left = packed.filter("open").count() if parts > 1 else 0
-        done.append(packed.filter(~F.col("open")) if left else packed)
-        if not left:
+        used, left, missed = packed.agg(F.count_distinct("sequence_id"), F.count_if("open"), F.count_distinct(F.when(F.col("open"), F.col("sequence_id")))).first()
+        last = parts == 1 or not left or (before is not None and used >= before)
+        done.append(packed if last else packed.filter(~F.col("open")))
+        if last:
             break
-        parts, turn = max(1, min(-(-parts // 4), -(-left // GROUP_PIECES))), turn + 1
-        rest = packed.filter("open").withColumn("part", F.pmod("sequence_id", F.lit(parts)))
+        parts, turn, before = max(1, -(-left // GROUP_PIECES)), turn + 1, missed
+        rest = packed.filter("open").withColumn("part", F.pmod(F.xxhash64("sequence_id"), F.lit(parts)))
     out = done[0]
     for more in done[1:]:
         out = out.unionByName(more)

@@ -15,7 +15,7 @@ from dwellwise.llm.encode import PieceEncoder
 from dwellwise.session import fresh_dir
 
 #: Made-up texts that are awkward to cut into words.
-ODD = ["a  b", "  x \n y", " \n\n z", "it's fine's ", "<|endoftext|> x", "", None, "a\x1cb c\x1c d", "12 345,6 !! 'll x'll", "ΑΣ ΣΑΣ", "\t\ta b\r\n c ", "word " * 3000, "same", "same"]
+ODD = ["a  b", "  x \n y", " \n\n z", "it's fine's ", "<|endoftext|> x", "a<|endoftext|>b <|endoftext|>.\n<|startoftext|> c", "one two\nthree.\n", "a\t\n\tb c ", "x\u2003 \u2003y   z\n\n\nw  ", "", None, "a\x1cb c\x1c d", "12 345,6 !! 'll x'll", "ΑΣ ΣΑΣ", "\t\ta b\r\n c ", "word " * 3000, "same", "same"]
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +29,6 @@ def path(name):
 
 def plain_ids(name):
     t = Tokenizer.from_file(path(name))
-    t.encode_special_tokens = True
     return [np.array([*t.encode(x or "", add_special_tokens=False).ids, 2], "<u4") for x in ODD]
 
 
@@ -81,6 +80,20 @@ def test_packing_bound():
         assert np.bincount(bins, lengths).max() <= 100 and len(set(zip(bins, offsets))) == len(lengths)
         assert packing.lower_bound(lengths, 100) <= bins.max() + 1
     assert packing.lower_bound(np.full(9, 60), 100) == 9
+    assert packing.lower_bound(np.full(40_000, 350), 1024) == 20_000
+
+
+def test_groups_exchange_pieces(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 60)
+    rng = np.random.default_rng(9)
+    for lengths in (np.full(400, 35), rng.integers(20, 70, 700), np.full(30, 100)):
+        rows = [(i, 0, 0, int(n), 0) for i, n in enumerate(lengths)]
+        got = packing.pack_pieces(spark.createDataFrame(rows, packing._PIECE), 100).toPandas()
+        assert sorted(got["doc_id"]) == list(range(len(lengths)))
+        filled = got.groupby("sequence_id")["length"].sum()
+        assert filled.max() <= 100 and len(filled) <= packing.lower_bound(lengths, 100) * 1.05
+        ordered = got.sort_values(["sequence_id", "offset"])
+        assert (ordered["offset"] == ordered.groupby("sequence_id")["length"].cumsum() - ordered["length"]).all()
 
 
 def test_toxicity_knows_unseen_spellings(spark):
