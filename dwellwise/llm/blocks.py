@@ -29,6 +29,13 @@ def merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[head], np.add.reduceat(counts[order], head) if len(head) else counts
 
 
+def narrow(counts: np.ndarray) -> np.ndarray:
+    """Counts as 32-bit numbers; one that doesn't fit is an error, never a smaller number."""
+    if len(counts) and counts.max() >= 1 << 32:
+        raise OverflowError("a count exceeds 32 bits")
+    return counts.astype("<u4")
+
+
 class Counts:
     """Adds up counts by key across the pieces of a partition and sends them off by block."""
 
@@ -51,7 +58,7 @@ class Counts:
 def send(keys: np.ndarray, counts: np.ndarray, block: np.ndarray, blocks: int) -> pa.RecordBatch:
     """One row for each block: number of keys, keys and counts."""
     order = np.argsort(block.astype(np.int32), kind="stable")
-    keys, counts = keys[order], counts[order].astype("<u4")
+    keys, counts = keys[order], narrow(counts[order])
     edges = np.searchsorted(block[order], np.arange(blocks + 1))
     full = np.flatnonzero(np.diff(edges))
     rows = [planes(keys[a:b]) + planes(counts[a:b]) for a, b in zip(edges[full].tolist(), edges[full + 1].tolist(), strict=True)]

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellwise.llm.blocks import SHUFFLED, Counts, receive, rows_by_block, send
+from dwellwise.llm.blocks import Counts, SHUFFLED, narrow, receive, rows_by_block, send
 from dwellwise.llm.words import mix, read_texts, slices, word_hashes
 from dwellwise.session import fresh_dir
 
@@ -150,7 +150,7 @@ def train(docs: DataFrame, folder: str | None = None, blocks: int | None = None)
         for block, rows in rows_by_block(batches).items():
             keys, counts = receive(rows, "<u8")
             _save(f"{folder}/words-{block}.keys", keys)
-            _save(f"{folder}/words-{block}.counts", counts.astype("<u4"))
+            _save(f"{folder}/words-{block}.counts", narrow(counts))
             top = np.argsort(-counts, kind="stable")[:50]
             yield pa.RecordBatch.from_pylist([{"block": int(block), "words": len(keys), "tokens": int(counts.sum()), "top": top.tolist(), "often": counts[top].tolist()}])
 
@@ -160,6 +160,8 @@ def train(docs: DataFrame, folder: str | None = None, blocks: int | None = None)
         for kind in ("keys", "counts"):
             _save(f"{folder}/words-{b}.{kind}", np.zeros(0, np.uint8))
     first = np.cumsum([0, *(stored[b].words if b in stored else 0 for b in range(blocks))])
+    if first[-1] >= 1 << 32:
+        raise OverflowError("more different words than 32-bit numbers")
     tokens = sum(r.tokens for r in stored.values())
     # A word with over a quarter of a block's even share is spread; no more than 4 x blocks words can have that.
     frequent = np.sort(np.array([first[r.block] + at for r in stored.values() for at, n in zip(r.top, r.often, strict=True) if 4 * blocks * n > tokens], np.int64))
@@ -178,12 +180,12 @@ def train(docs: DataFrame, folder: str | None = None, blocks: int | None = None)
         for block, rows in rows_by_block(batches).items():
             keys, counts = receive(rows, "<u8")
             _save(f"{folder}/pairs-{block}.keys", keys)
-            _save(f"{folder}/pairs-{block}.counts", counts.astype("<u4"))
+            _save(f"{folder}/pairs-{block}.counts", narrow(counts))
             before, kind = (keys >> np.uint64(32)).astype(np.int64), np.minimum(counts, 3) - 1
             at = np.minimum(np.searchsorted(frequent, before), max(0, len(frequent) - 1))
             spread = frequent[at] == before if len(frequent) else np.zeros(len(keys), bool)
             own = np.bincount((before[~spread] - first[block]) * 3 + kind[~spread], minlength=3 * int(first[block + 1] - first[block]))
-            _save(f"{folder}/follow-{block}.counts", own.astype("<u4"))
+            _save(f"{folder}/follow-{block}.counts", narrow(own))
             far = np.bincount(at[spread] * 3 + kind[spread], minlength=3 * len(frequent))
             facts = np.concatenate([[len(keys)], _counted(counts), far]).astype("<i8").tobytes()
             yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([-1]), pa.array([facts], pa.binary())], ["block", "n", "data"])

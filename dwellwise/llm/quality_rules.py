@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dwellwise.llm.blocks import merged
 from dwellwise.llm.components import stored
 from dwellwise.llm.words import SPACE, Texts, ngrams, read_texts, run_hashes, slices, word_hashes
 
@@ -30,8 +31,8 @@ _SYMBOL[[*b"#*$%&|<>"]] = True
 
 _COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 _REPEAT_WINDOW = 8
-#: Words below this share of a piece's words are left out of the search for common words.
-_RARE = 2e-5
+#: Different words a task holds before it sends their counts.
+_HELD = 1_000_000
 
 
 class References(NamedTuple):
@@ -96,22 +97,34 @@ def _class_counts(t: Texts) -> np.ndarray:
 def corpus_references(docs: DataFrame, common_words: int = 100, least_words: int = 1000) -> References:
     """Histograms of every language in column ``lang`` with ``least_words`` words or more, over all documents.
 
-    Workers add up each piece of the corpus and send its character classes and common words only;
-    Spark sums them. What reaches the caller is bounded by languages x common words.
+    Workers add up words and character classes of many texts before they send them; Spark sums
+    them all. What reaches the caller is bounded by languages x common words.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+        classes_of: dict[str, np.ndarray] = {}
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            for name, parts in held.items():
+                words, counts = merged(*(np.concatenate(c) for c in zip(*parts, strict=True)))
+                keys = np.concatenate([np.arange(CLASSES), [CLASSES], words.view(np.int64)])
+                values = np.concatenate([classes_of[name], [counts.sum()], counts])
+                kind = np.concatenate([np.zeros(CLASSES, np.int32), [1], np.full(len(words), 2, np.int32)])
+                yield pa.RecordBatch.from_arrays([pa.array([name] * len(keys)), pa.array(kind, pa.int32()), pa.array(keys), pa.array(values)], ["lang", "kind", "key", "n"])
+            held.clear()
+
         for batch in slices(batches):
             t = read_texts(batch.column("text"))
             hashes, classes = word_hashes(t), _class_counts(t)
             names, which = np.unique(np.array([x or "" for x in batch.column("lang").to_pylist()]), return_inverse=True)
             for k, name in enumerate(names.tolist()):
-                words, counts = np.unique(hashes[(which == k)[t.doc]], return_counts=True)
-                often = counts >= max(2, _RARE * counts.sum())
-                keys = np.concatenate([np.arange(CLASSES), [CLASSES], words[often].view(np.int64)])
-                values = np.concatenate([classes[which == k].sum(axis=0), [counts.sum()], counts[often]])
-                kind = np.concatenate([np.zeros(CLASSES, np.int32), [1], np.full(int(often.sum()), 2, np.int32)])
-                yield pa.RecordBatch.from_arrays([pa.array([name] * len(keys)), pa.array(kind, pa.int32()), pa.array(keys), pa.array(values)], ["lang", "kind", "key", "n"])
+                new = classes[which == k].sum(axis=0)
+                classes_of[name] = classes_of[name] + new if name in held else new
+                held.setdefault(name, []).append(np.unique(hashes[(which == k)[t.doc]], return_counts=True))
+            if sum(len(words) for parts in held.values() for words, _ in parts) > _HELD:
+                yield from flush()
+        yield from flush()
 
     sums = docs.select("text", "lang").mapInArrow(count, "lang string, kind int, key long, n long").groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
     sums = stored(sums, "sums")

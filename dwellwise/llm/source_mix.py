@@ -64,6 +64,7 @@ def mix_sources(documents: DataFrame, targets: DataFrame, seed: int = 17) -> Dat
     classes = docs.groupBy("source", "level").agg(F.count("*").alias("members"), F.avg("size").alias("mean_size")).withColumnsRenamed({"source": "_source", "level": "_level"})
     odds = lambda p: p / (1 - p)
     chance = F.least(F.greatest(F.col("part") * F.col("size") / F.greatest("mean_size", F.lit(1.0)), F.lit(1e-9)), F.lit(1 - 1e-9))
+    chance = F.when(F.col("part") > 0, chance).otherwise(0.5)  # nothing to draw: spread over all stretches
     random = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) + 0.5) / (1 << 40)
     ranked = (
         docs.join(classes, F.col("source").eqNullSafe(F.col("_source")) & (F.col("level") == F.col("_level")))

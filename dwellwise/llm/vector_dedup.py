@@ -119,15 +119,18 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, sample: int = 20_00
 
     Vectors with a cosine of ``threshold`` or more are linked; n_links counts a vector's partners,
     component_id is the smallest id it reaches. Null and zero vectors and those with null or
-    non-finite parts link with nothing. Equal vectors are compared once. The quantiser is fitted on
+    non-finite parts link with nothing; a shorter vector is read as if it ended in zeros. Equal
+    vectors are compared once, and rows that repeat a vec_id with its vector aren't their own partners. The quantiser is fitted on
     ``sample`` vectors at most, drawn by hash; all vectors are listed and looked up, and no link is
     missed. Vectors without clusters can have partners in any list: that takes time by the square of
     their number, so lists are few and large, to send each vector to few of them.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    longest = rows.agg(F.max(F.size("embedding"))).first()[0] or 0
+    rows = rows.withColumn("embedding", F.concat("embedding", F.array_repeat(F.lit(0.0), F.greatest(F.lit(0), longest - F.size("embedding")))))
     fine = "embedding is not null and size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)"
-    groups = stored(rows.filter(fine).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
+    groups = stored(rows.filter(fine).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count_distinct("vec_id").alias("copies")), "vectors")
     total = groups.count()
     if not total:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
