@@ -17,31 +17,48 @@ from dwellwise.llm.components import stored
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leave out documents that the quality rules reject."""
+    """Leave out documents that the quality rules reject, those without text among them. Repeated rows stay."""
     return quality_rules.keep_ordinary(docs, quality_rules.corpus_references(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    others = jaccard_join.similar_documents(docs).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Of rows with one id, one stays. Texts without words, and rows without an id, have no duplicates.
+    """
+    groups = stored(jaccard_join.similar_documents(docs), "groups")
+    others = groups.filter("doc_id <> component_id").select("doc_id").distinct()
+    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    repeated = groups.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Remove passages that an earlier document has; documents with nothing else in them go. n_chars follows the text."""
+    """Remove passages that an earlier document has; documents with nothing else in them go.
+
+    ``n_chars`` follows the text, if there is such a column. Null and empty texts stay as they are.
+    """
     cut = substring_dedup.remove_repeats(docs).filter("n_removed < n_words or n_words = 0")
     text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(F.col("kept_text"))
-    new = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
+    new = {"text": text}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
     return cut.select(*(new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources weigh 1, 2, 3 in turn; a copy is a row of its own."""
+    """Repeat or leave out documents so that the sources weigh 1, 2, 3 in turn; a copy is a row of its own.
+
+    Documents without words get no extra copy.
+    """
     sizes = stored(source_mix.text_sizes(docs), "sizes")
     mixed = source_mix.mix_sources(sizes, source_mix.source_targets(source_mix.ranked_weights(sizes)))
-    copies = mixed.filter("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").cast("int").alias("_copies"))
-    both = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return both.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    copies = mixed.filter("copies > 0").groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
+    both = docs.select(F.struct("*").alias("row")).join(copies, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+    return both.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
