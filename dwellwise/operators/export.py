@@ -18,7 +18,9 @@ from dwellwise.functions.columns import (
     blank_to_null,
     duration_seconds,
     feed_label,
+    local_date,
     local_midnight_utc,
+    root_id,
     shift_day,
 )
 
@@ -136,6 +138,24 @@ def content_snapshot(content: DataFrame, day: str, zone: str = LOCAL_ZONE) -> Da
     return newest.select(F.col("gid").alias("_id"), *[F.col(f"b.{c}").alias(c) for c in fields])
 
 
+def archive_categories(content: DataFrame, cutover: str, house: str, zone: str = LOCAL_ZONE) -> DataFrame:
+    """All hand-made content with ``day`` and with ``categories`` marked by the kind of publisher.
+
+    From the local date ``cutover`` on, the publisher's type decides: creators and vendors are
+    marked, items of others have no categories. Before it, or without a date, items of any vendor
+    but the ``house`` are marked; an item's vendor is the source of its first variant.
+    """
+    vendors = content.groupBy(root_id("_id").alias("_root")).agg(F.min(F.struct("_id", "sourceName"))["sourceName"].alias("_vendor"))
+    rows = content.filter(~F.coalesce(F.col("isAutoGen"), F.lit(False))).withColumn("day", local_date("createdAt", zone))
+    listed = F.coalesce("categories", F.array().cast("array<string>"))
+    kind, outside = F.col("publisherUserType"), F.col("_vendor").isNotNull() & (F.col("_vendor") != house)
+    by_type = F.when(kind == "CREATOR", F.array_append(listed, F.lit("creator"))).when(kind == "VENDOR", F.array_append(listed, F.lit("vendor")))
+    by_vendor = F.when(outside, F.array_append(listed, F.lit("vendor"))).otherwise(F.col("categories"))
+    marked = F.when(F.col("day") >= F.lit(cutover).cast("date"), by_type).otherwise(by_vendor)
+    joined = rows.join(vendors, root_id("_id") == F.col("_root"), "left").withColumn("categories", marked)
+    return joined.select("day", *content.columns)
+
+
 def topic_preferences(tags: DataFrame, colours: Sequence[str] = ("RED", "GREEN", "YELLOW")) -> DataFrame:
     """Per user, the topics whose newest mark is each colour, newest first."""
     entries = tags.select("_id", F.explode("enRelevancy.list").alias("e")).select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellwise.functions.columns import root_id, shift_day
@@ -37,6 +37,28 @@ def feed_recommendations(spark: SparkSession, root: str, as_of: str = "2026-11-0
     return feed
 
 
+def cold_start_feed(spark: SparkSession, root: str, as_of: str = "2026-11-01", n: int = 20, store: str | None = None) -> DataFrame:
+    """Per state, and for 'all', the ``n`` items of the last seven days that most people there read.
+
+    For users without an interest vector. Publishes one document per state to ``store``.
+    """
+    fresh = eligible_items(spark, root, f"{shift_day(as_of, -7)} 00:00:00", f"{as_of} 00:00:00")
+    districts = read_table(spark, root, "districts")
+    views = read_table(spark, root, "front_events").filter((F.col("eventName") == "TimeSpent-Front") & F.col("deviceId").isNotNull())
+    views = views.select("deviceId", root_id("hashId").alias("hashId"), "districtCode").join(fresh, "hashId", "left_semi").distinct()
+    placed = views.join(districts.select("districtCode", F.col("state_name").alias("state")), "districtCode", "left")
+    readers = placed.select("deviceId", "hashId", F.explode(F.array(F.col("state"), F.lit("all"))).alias("state")).filter("state is not null").distinct()
+    readers = stored(readers.groupBy("state", "hashId").agg(F.count(F.lit(1)).alias("readers")), "readers-by-state")
+    states = ["all", *sorted(r.state_name for r in districts.select("state_name").distinct().collect())]  # a short fixed list
+    everywhere = fresh.join(readers.filter("state = 'all'").select("hashId", F.col("readers").alias("total_readers")), "hashId", "left").fillna(0, ["total_readers"])
+    grid = everywhere.withColumn("state", F.explode(F.array(*map(F.lit, states)))).join(readers, ["state", "hashId"], "left").fillna(0, ["readers"])
+    rank = F.row_number().over(Window.partitionBy("state").orderBy(F.desc("readers"), F.desc("total_readers"), "hashId"))
+    feed = stored(grid.withColumn("rank", rank).filter(F.col("rank") <= n).select("state", "rank", "hashId", "readers", "total_readers"), "cold-start-feed")
+    documents = feed.groupBy(F.col("state").alias("_id")).agg(F.sort_array(F.collect_list(F.struct("rank", "hashId"))).alias("items"))
+    sinks.publish(spark, documents.withColumn("updatedAt", F.lit(as_of).cast("timestamp")), store or fresh_dir(spark, "cold-start-documents"))
+    return feed
+
+
 def recommendation_backtest(spark: SparkSession, root: str, anchors: Sequence[str] = ("2026-10-10", "2026-10-17", "2026-10-24"), n: int = 20) -> DataFrame:
     """Per anchor date, how often users then read what their interests, or mere popularity, would have recommended.
 
@@ -77,3 +99,16 @@ s AS (
 r AS (SELECT deviceId, CAST(row_number() OVER (PARTITION BY deviceId ORDER BY score DESC, hashId) AS INT) AS rank, hashId, score FROM s)
 SELECT * FROM r WHERE rank <= 20
 """
+
+COLD_START_FEED_SQL = f"""
+WITH i AS ({ELIGIBLE_ITEMS_SQL}),
+v AS (SELECT DISTINCT deviceId, split_part(hashId, '-', 1) AS hashId, state_name AS state FROM front_events LEFT JOIN districts USING (districtCode)
+      WHERE eventName = 'TimeSpent-Front' AND deviceId IS NOT NULL),
+s AS (SELECT DISTINCT state_name AS state FROM districts UNION ALL SELECT 'all'),
+t AS (SELECT hashId, count(DISTINCT deviceId) AS total_readers FROM v GROUP BY 1),
+l AS (SELECT state, hashId, count(*) AS readers FROM v WHERE state IS NOT NULL GROUP BY 1, 2 UNION ALL SELECT 'all', * FROM t),
+r AS (SELECT s.state, i.hashId, coalesce(readers, 0) AS readers, coalesce(total_readers, 0) AS total_readers
+      FROM s CROSS JOIN i LEFT JOIN l ON l.state = s.state AND l.hashId = i.hashId LEFT JOIN t ON t.hashId = i.hashId),
+k AS (SELECT state, CAST(row_number() OVER (PARTITION BY state ORDER BY readers DESC, total_readers DESC, hashId) AS INTEGER) AS rank, hashId, readers, total_readers FROM r)
+SELECT * FROM k WHERE rank <= 20
+"""

@@ -6,7 +6,7 @@ import pytest
 
 from dwellwise.operators import notifications as noti
 from dwellwise.operators.visits import visits
-from dwellwise.plans import profiling, recommendations
+from dwellwise.plans import experiments, export, profiling, recommendations
 from dwellwise.plans import segments as seg
 from dwellwise.plans import visits as q
 from tests.support import assert_same
@@ -19,6 +19,10 @@ CASES = [
     (recommendations.feed_recommendations, recommendations.FEED_RECOMMENDATIONS_SQL),
     (seg.population_stability_labels, seg.POPULATION_STABILITY_LABELS_SQL),
     (seg.interest_profiles, seg.INTEREST_PROFILES_SQL),
+    (recommendations.cold_start_feed, recommendations.COLD_START_FEED_SQL),
+    (export.content_archive_export, export.CONTENT_ARCHIVE_EXPORT_SQL),
+    (experiments.search_content_gaps, experiments.SEARCH_CONTENT_GAPS_SQL),
+    (experiments.experiment_readout, experiments.EXPERIMENT_READOUT_SQL),
 ]
 
 
