@@ -8,6 +8,7 @@ several times faster than encoding the texts and gives the same ids.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -30,8 +31,9 @@ class PieceEncoder:
     ``generation`` entries at most, which bounds the memory and keeps frequent pieces.
     """
 
-    def __init__(self, path: str, drops_space: bool, generation: int = 400_000):
+    def __init__(self, path: str, drops_space: bool, generation: int = 800_000):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model  # each access makes a new one
         self.drops_space, self.generation = drops_space, generation
         self.dtype = np.dtype("<u2") if self.tokenizer.get_vocab_size() <= 1 << 16 else np.dtype("<u4")
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -39,6 +41,7 @@ class PieceEncoder:
         self.spelled = {ord(c): level.pre_tokenize_str(c.lower() if drops_space else c)[0][0] for c in letters}
         self.known: dict = {}
         self.older: dict = {}
+        self.marks: dict = {}
 
     def ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
@@ -50,33 +53,39 @@ class PieceEncoder:
             return _CUT.split(text)
         return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
-    def learn(self, new: list) -> None:
-        """Encode unknown pieces; plain words go straight to the vocabulary's merges, the rest the whole way."""
-        model, marks, width = self.tokenizer.model, {"": b""}, self.dtype.itemsize
-        for piece in new:
+    def learn(self, piece: str | bytes) -> bytes:
+        """Ids of a piece not among the known: plain words go straight to the vocabulary's merges, the rest the whole way."""
+        if (ids := self.older.get(piece)) is None:
             text = piece.decode() if self.drops_space else piece
-            if not (m := _WORD.fullmatch(text)):
-                self.known[piece] = self.ids(text)
-                continue
-            word, mark = m.groups()
-            bare = word.encode() if self.drops_space else word
-            if (ids := self.known.get(bare)) is None:
-                ids = self.known[bare] = b"".join([t.id.to_bytes(width, "little") for t in model.tokenize(word.translate(self.spelled))])
-            if mark not in marks:
-                marks[mark] = self.ids(mark)
-            self.known[piece] = ids + marks[mark]
+            if m := _WORD.fullmatch(text):
+                word, mark = m.groups()
+                bare = word.encode() if self.drops_space else word
+                if (ids := self.known.get(bare)) is None:
+                    ids = self.known[bare] = array(self.dtype.char, [t.id for t in self.model.tokenize(word.translate(self.spelled))]).tobytes()
+                if mark:
+                    if mark not in self.marks:
+                        self.marks[mark] = self.ids(mark)
+                    ids += self.marks[mark]
+            else:
+                ids = self.ids(text)
+        self.known[piece] = ids
+        return ids
 
     def encode(self, texts: list[str | None], end: int) -> list[bytes]:
         """Ids of each text and then ``end``, as little-endian integers of ``dtype``; null counts as empty."""
-        cut = [self.pieces(t or "") for t in texts]
         if len(self.known) > self.generation:
             self.known, self.older = {}, self.known
-        new = set().union(*cut) - self.known.keys()
-        again = new & self.older.keys()
-        self.known.update((p, self.older[p]) for p in again)
-        self.learn(list(new - again))
-        last = np.array([end], self.dtype).tobytes()
-        return [b"".join(map(self.known.__getitem__, c)) + last for c in cut]
+        last, out = np.array([end], self.dtype).tobytes(), []
+        for text in texts:
+            pieces = self.pieces(text or "")
+            ids = list(map(self.known.get, pieces))
+            at = -1
+            for _ in range(ids.count(None)):
+                at = ids.index(None, at + 1)
+                ids[at] = self.learn(pieces[at])
+            ids.append(last)
+            out.append(b"".join(ids))
+        return out
 
 
 @lru_cache(maxsize=1)
