@@ -1,6 +1,7 @@
 """Training sets, splits and metrics: SQL statements and laws."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from dwellwise.operators import metrics as met
 from dwellwise.operators import training as tr
@@ -70,3 +71,12 @@ def test_class_weights_worked_example(spark):
                                "deviceId string, hashId string, label int")
     got = {r.label: r.weight for r in tr.class_weights(df).collect()}
     assert got[0] == pytest.approx(2 / 3) and got[1] == pytest.approx(2.0)
+
+
+def test_vectors_of_training_rows_do_not_pass_through_the_driver(spark):
+    pairs = spark.createDataFrame([("u", "i", 1)], "deviceId string, hashId string, opened int")
+    users = spark.createDataFrame([("u", [1.0])], "deviceId string, topic_avg_embedding array<double>")
+    items = spark.createDataFrame([("i", [2.0])], "hid string, vector array<double>")
+    rows = tr.training_set(pairs, users, items, F.col("opened"))
+    assert [tuple(r) for r in rows.collect()] == [("u", "i", [1.0, 2.0], 1)]
+    assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
