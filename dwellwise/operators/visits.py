@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellwise.functions.columns import epoch_ms, epoch_ts, root_id
-from dwellwise.operators.notifications import match_latest
+from dwellwise.operators.notifications import HOUR_MS
 from dwellwise.session import stored
 
 MINUTE_MS = 60_000
@@ -39,19 +39,25 @@ def weekly_retention(users: DataFrame, views: DataFrame, begin: str, as_of: str)
 def visits(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Visits of each user, from events (deviceId, hashId, eventName, eventTimestamp) without nulls in user and time.
 
-    A visit ends when the next event comes more than ``gap_minutes`` later. Starts and the events
-    after them are matched by time slots, so a very busy user is spread over many tasks.
+    A visit ends when the next event comes more than ``gap_minutes`` later. Events are first joined to
+    runs within each hour, then the runs of a user to visits, so a very busy user is spread over many tasks.
     """
-    user, gap = ["deviceId"], gap_minutes * MINUTE_MS
-    rows = stored(events.select("deviceId", epoch_ms("eventTimestamp").alias("t"), root_id("hashId").alias("item"), (F.lower("eventName") == "notification opened").alias("opened")), "visit-events")
-    times = stored(rows.select("deviceId", "t").distinct(), "visit-times")
-    # An event goes on with a visit when another one lies before it, within the gap.
-    going_on = match_latest(times.withColumn("t", F.col("t") - 1), times, user, "t", gap - 1).select("deviceId", (F.col("t") + 1).alias("t"))
-    starts = times.join(going_on, ["deviceId", "t"], "left_anti")
-    visit = match_latest(times, starts, user, "t", 2**62).withColumnRenamed("matched", "start")
-    placed = rows.join(visit, ["deviceId", "t"])
-    by_item = placed.groupBy("deviceId", "start", "item").agg(
-        F.max("t").alias("end"), F.count(F.lit(1)).alias("events"), F.max(F.col("opened") & (F.col("t") == F.col("start"))).alias("opened")
+    gap = gap_minutes * MINUTE_MS
+    rows = events.select("deviceId", epoch_ms("eventTimestamp").alias("t"), root_id("hashId").alias("item"), (F.lower("eventName") == "notification opened").alias("opened"))
+    hour = Window.partitionBy("deviceId", "hour").orderBy("t")
+    rows = rows.withColumn("hour", F.floor(F.col("t") / HOUR_MS)).withColumn("before", F.lag("t").over(hour))
+    begins = F.col("before").isNull() | (F.col("t") - F.col("before") > gap)
+    rows = rows.withColumn("run", F.max(F.when(begins, F.col("t"))).over(hour.rowsBetween(Window.unboundedPreceding, 0)))
+    parts = stored(rows.groupBy("deviceId", "hour", "run", "item").agg(
+        F.max("t").alias("end"), F.count(F.lit(1)).alias("events"), F.max(F.col("opened") & (F.col("t") == F.col("run"))).alias("opened")
+    ).drop("hour"), "visit-parts")
+    # A user's runs are bounded by the hours and the gaps, however many events they hold.
+    user = Window.partitionBy("deviceId").orderBy("run")
+    runs = parts.groupBy("deviceId", "run").agg(F.max("end").alias("end")).withColumn("before", F.lag("end").over(user))
+    begins = F.col("before").isNull() | (F.col("run") - F.col("before") > gap)
+    runs = runs.select("deviceId", "run", F.max(F.when(begins, F.col("run"))).over(user.rowsBetween(Window.unboundedPreceding, 0)).alias("start"))
+    by_item = parts.join(runs, ["deviceId", "run"]).groupBy("deviceId", "start", "item").agg(
+        F.max("end").alias("end"), F.sum("events").alias("events"), F.max(F.col("opened") & (F.col("run") == F.col("start"))).alias("opened")
     )
     return by_item.groupBy("deviceId", "start").agg(
         F.max("end").alias("end"), F.sum("events").alias("events"), F.count("item").alias("items"), F.coalesce(F.max("opened"), F.lit(False)).alias("opened")

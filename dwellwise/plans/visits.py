@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellwise.functions.columns import not_placeholder_user
+from dwellwise.functions.columns import not_placeholder_user, row_digest
 from dwellwise.operators import notifications as noti
 from dwellwise.operators import visits
 from dwellwise.sources.tables import EVENT_FAMILIES, read_table
@@ -27,10 +27,10 @@ def user_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> Data
 
     Shown notifications aren't visits; rows repeated within a family count once.
     """
-    events = None
+    events, used = None, ["deviceId", "hashId", "eventName", "eventTimestamp"]
     for name in EVENT_FAMILIES:
         rows = read_table(spark, root, name).filter(F.lower("eventName") != "notification shown").filter(not_placeholder_user("deviceId") & F.col("eventTimestamp").isNotNull())
-        rows = rows.distinct().select("deviceId", "hashId", "eventName", "eventTimestamp")
+        rows = rows.select(*used, row_digest(rows, [c for c in rows.columns if c not in used]).alias("rest")).distinct().select(*used)
         events = rows if events is None else events.unionByName(rows)
     return visits.visits(events, gap_minutes)
 

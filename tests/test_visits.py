@@ -60,3 +60,22 @@ def test_visits_end_after_a_gap(spark):
     frame = spark.createDataFrame(rows, "deviceId string, hashId string, eventName string, eventTimestamp long")
     got = [(r.deviceId, r.events, r["items"], r.from_notification, (r.session_end - r.session_start).seconds) for r in visits(frame).orderBy("deviceId", "session_start").collect()]
     assert got == [("u", 2, 1, True, 1800), ("u", 2, 1, True, 0), ("v", 1, 0, False, 0)]
+
+
+def test_visits_go_on_over_hours_and_end_after_the_gap(spark):
+    from dwellwise.operators.visits import visits
+
+    minutes = [0, 25, 50, 61, 90, 119, 120, 151, 300]  # the gap before 151 is the first one of more than 30 minutes
+    start = 1_790_000_000_000 // 3_600_000 * 3_600_000
+    events = spark.createDataFrame([("u", f"i{m % 2}-1", "Notification Opened" if m in (61, 151) else "View", start + m * 60_000) for m in minutes],
+                                   "deviceId string, hashId string, eventName string, eventTimestamp long")
+    got = sorted((r.events, r["items"], r.from_notification) for r in visits(events).collect())
+    assert got == [(1, 1, False), (1, 1, True), (7, 2, False)]
+
+
+def test_digest_tells_nulls_apart_and_equals_zeros(spark):
+    from dwellwise.functions.columns import row_digest
+
+    rows = spark.createDataFrame([("a", None, 0.0), (None, "a", 0.0), ("a", None, -0.0), ("a", "", 0.0)], "x string, y string, z double")
+    a, b, c, d = (r[0] for r in rows.select(row_digest(rows, rows.columns)).collect())
+    assert a == c and len({bytes(v) for v in (a, b, d)}) == 3
