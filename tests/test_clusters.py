@@ -19,6 +19,24 @@ def test_kmeans_is_a_local_optimum(spark, medium):
         assert own <= best + 1e-6 * max(1.0, best)
 
 
+def test_passes_do_not_start_a_task_for_each_centre(spark):
+    rng, k = np.random.default_rng(0), 150  # made-up vectors without clusters, so many passes are needed
+    x = rng.normal(size=(3000, 50))
+    vectors = spark.createDataFrame([(str(i), v.tolist()) for i, v in enumerate(x)], "deviceId string, vector array<double>")
+    spark.sparkContext.setJobGroup("clustering", "clustering")
+    try:
+        found = dict(map(tuple, cl.cluster_users(vectors, k).collect()))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("clustering") for s in tracker.getJobInfo(job).stageIds}
+    assert 0 < sum(i.numCompletedTasks for s in stages if (i := tracker.getStageInfo(s))) < 10 * k
+    own = np.array([found[str(i)] for i in range(len(x))])
+    centres = np.stack([x[own == c].mean(axis=0) for c in range(own.max() + 1)])
+    distances = ((x[:, None] - centres) ** 2).sum(axis=2)
+    assert (distances[np.arange(len(x)), own] <= distances.min(axis=1) * (1 + 1e-6)).all()
+
+
 def test_relabelling_worked_example(spark):
     new = spark.createDataFrame([("c", 0), ("d", 0), ("a", 1), ("b", 1)], "deviceId string, cluster int")
     old = spark.createDataFrame([("a", 0), ("b", 0), ("c", 1), ("d", 1)], "deviceId string, cluster int")
