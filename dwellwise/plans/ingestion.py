@@ -19,6 +19,7 @@ from dwellwise.sources.tables import EVENT_FAMILIES, SCHEMAS, ensure_utc
 log = logging.getLogger(__name__)
 
 LOG_HOUR = ("stream", "day", "hour")
+DAY_PARTS = 8
 
 
 def ingest_raw_logs(spark: SparkSession, source: str, table: str, rejected: str, streams: tuple[str, ...] = ("views", "notifications"),
@@ -56,12 +57,14 @@ def rebuild_event_history(spark: SparkSession, old_root: str, root: str, table:
     for name in EVENT_FAMILIES:
         family = name.removesuffix("_events")
         parts = [folders.scan_days(spark, old_root, family, SCHEMAS[name], before=cutover), folders.scan_days(spark, root, family, SCHEMAS[name], begin=cutover)]
-        rows = parts[0].unionByName(parts[1]).distinct()
         day = F.coalesce(local_date(epoch_ts("eventTimestamp")), F.col("event_date"))
-        rows = rows.withColumn("family", F.lit(family)).withColumn("day", day)
+        rows = parts[0].unionByName(parts[1]).withColumn("day", day)
+        # Equal rows meet in one part of their day, so a single shuffle serves both to drop repeats and to write
+        # few files for each folder; a large day is still written by several tasks.
+        rows = rows.withColumn("_part", F.pmod(F.xxhash64("deviceId", "eventTimestamp"), F.lit(DAY_PARTS)))
+        rows = rows.repartition("day", "_part").distinct().drop("_part").withColumn("family", F.lit(family))
         history = rows if history is None else history.unionByName(rows, allowMissingColumns=True)
-    # Few files for each folder; a large day is still written by several tasks.
-    return sinks.save_table(history.hint("rebalance", "family", "day"), table, "overwrite", ("family", "day"), path)
+    return sinks.save_table(history, table, "overwrite", ("family", "day"), path)
 
 
 def import_vectors(spark: SparkSession, delivery: str, store: str, rejected: str) -> DataFrame:
