@@ -68,6 +68,21 @@ def test_history_takes_each_day_from_one_root(spark, tmp_path):
     spark.sql(f"DROP TABLE {table}")
 
 
+def test_history_is_shuffled_once(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 1789000000000)] * 2, "deviceId string, eventTimestamp long")
+    rows.write.parquet(f"{tmp_path}/old/2026/09/14/search")
+    spark.sparkContext.setJobGroup("history", "history")
+    try:
+        got = ingestion.rebuild_event_history(spark, f"{tmp_path}/old", f"{tmp_path}/new", "history_shuffled_once", path=f"{tmp_path}/table")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("history") for s in tracker.getJobInfo(job).stageIds}
+    ran = [s for s in stages if (i := tracker.getStageInfo(s)) and i.numCompletedTasks]
+    assert got.count() == 1 and len(ran) == 5  # a shuffle for each of the four families, and the write
+    spark.sql("DROP TABLE history_shuffled_once")
+
+
 def test_vectors_are_read_by_header_and_added_once(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.csv").write_text('hid,10,2,embed_date\nx,3,0.1,2026-10-01\nx,3,0.1,2026-10-01\ny,,1,2026-10-01\nz,NaN,1,2026-10-02\n')
